@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 
 from sluice.functions.time import utc_date
 
-# One CSV field per match: a quoted field, or everything up to the next comma.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One CSV field per match, each match starting at the comma before its field:
+# a quoted field, or everything up to the next comma.  The record is scanned
+# with a comma prepended, so no match is ever empty (an empty match would make
+# the scanner skip the next character and lose a field after an empty one).
+FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
 
 # Outer white space removed from header names and tokens (blanks, tabs, CR/LF).
 OUTER_SPACE = r"^\s+|\s+$"
@@ -33,7 +36,7 @@ def unquote(field: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """``array<string>`` of the record's fields, quotes removed, text untouched."""
-    raw = F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
     return F.transform(raw, unquote)
 
 
