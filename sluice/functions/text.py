@@ -6,15 +6,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def plain_number(value: Column, scale: int = 9) -> Column:
+def plain_number(value: Column) -> Column:
     """A number as a plain decimal: no exponent, no trailing zeros, no lone point.
 
     ``100.0`` prints ``100``, ``0.5`` prints ``0.5``, ``2.5E7`` prints
-    ``25000000``.  Fractions are rounded to ``scale`` places first.
+    ``25000000``.  The shortest text of the double is converted to a decimal
+    exactly, so no digits are invented or lost (beyond 18 decimal places).
     """
-    text = value.try_cast(f"decimal(38,{scale})").cast("string")
-    trimmed = F.regexp_replace(F.regexp_replace(text, r"0+$", ""), r"\.$", "")
-    rendered = F.when(F.instr(text, ".") > 0, trimmed).otherwise(text)
+    shortest = value.cast("double").cast("string")
+    exact = shortest.try_cast("decimal(38,18)").cast("string")
+    trimmed = F.regexp_replace(F.regexp_replace(exact, r"0+$", ""), r"\.$", "")
+    rendered = F.coalesce(trimmed, shortest)
     return F.when(rendered == "-0", F.lit("0")).otherwise(rendered)
 
 

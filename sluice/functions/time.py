@@ -17,6 +17,11 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / SECONDS_PER_DAY).cast("int"))
 
 
+def utc_midnight(ts: Column) -> Column:
+    """Start (00:00 UTC) of the UTC day of a timestamp."""
+    return F.timestamp_seconds(F.unix_date(utc_date(ts)).cast("bigint") * SECONDS_PER_DAY)
+
+
 def utc_weekday(ts: Column) -> Column:
     """UTC weekday of a timestamp, Monday 0 to Sunday 6."""
     return F.weekday(utc_date(ts))
