@@ -18,10 +18,10 @@ from sluice.sinks import tables as T
 # Indicator labels and rules, exactly as published (the misspelled
 # "Havard" included).  Comparisons are exact: case and blanks matter.
 PREDICATE_INDICATORS = (
-    ("Maior 40 anos (Geral)", F.col("idade") > 40),
-    ("Sao clientes mastercard", F.col("cartao") == "Mastercard"),
-    ("Cartao em moeda diferente de USD", F.col("moeda") != "USD"),
-    ("Estudaram em Havard", F.col("universidade") == "Harvard University"),
+    ("Maior 40 anos (Geral)", "idade > 40"),
+    ("Sao clientes mastercard", "cartao = 'Mastercard'"),
+    ("Cartao em moeda diferente de USD", "moeda != 'USD'"),
+    ("Estudaram em Havard", "universidade = 'Harvard University'"),
 )
 # Group indicators: label prefix and the column grouped on.
 GROUP_INDICATORS = (
@@ -32,7 +32,8 @@ GROUP_INDICATORS = (
 
 def indicators(users: DataFrame) -> DataFrame:
     """The indicator rows for a users table."""
-    preds = predicate_shares(users, PREDICATE_INDICATORS, "nm_indicador", "vlr_indicador")
+    rules = [(name, F.expr(rule)) for name, rule in PREDICATE_INDICATORS]
+    preds = predicate_shares(users, rules, "nm_indicador", "vlr_indicador")
     total = users.agg(F.count(F.lit(1)).alias("_total"))
     counts = group_counts(users, [c for _, c in GROUP_INDICATORS])
     label = F.lit(None).cast("string")
