@@ -86,11 +86,25 @@ def user_response_triage(pages: DataFrame) -> DataFrame:
     return triage(pages).select("response_id", "http_status", "reason", "accepted", "n_users", "n_null_ids")
 
 
+def accepted_users_array(doc: Column) -> Column:
+    """The ``users`` array of an accepted response, else null.
+
+    Accepted: status 200, a body that parses as a JSON object, and ``users``
+    an array (possibly empty); this is exactly ``triage``'s ok or empty.
+    """
+    ok = (F.col("http_status") == 200) & doc.isNotNull() & J.is_json_object_text(F.col("body"))
+    return F.when(ok, J.array_at(doc, "$.users"))
+
+
 def user_elements(pages: DataFrame) -> DataFrame:
-    """One row per element of every accepted ``users`` array, as VARIANT ``user``."""
-    accepted = triage(pages).where("accepted")
-    return accepted.select("response_id", "fetched_at",
-                           F.posexplode("users_array").alias("position", "user"))
+    """One row per element of every accepted ``users`` array, as VARIANT ``user``.
+
+    The body is parsed once and the array exploded in the same projection;
+    rejected responses give a null array and so no rows.
+    """
+    parsed = pages.select("response_id", "fetched_at", "http_status", "body", J.parse(F.col("body")).alias("_doc"))
+    return parsed.select("response_id", "fetched_at",
+                         F.posexplode(accepted_users_array(F.col("_doc"))).alias("position", "user"))
 
 
 def flatten_users(elements: DataFrame) -> DataFrame:
@@ -137,9 +151,7 @@ def load_users(pages: DataFrame, table_root: str, quarantine_root: str) -> dict:
         rejected = tri.where(~F.col("accepted")).select("response_id", "request_url", "fetched_at",
                                                         "http_status", "reason", "body")
         T.replace_table(rejected, f"{quarantine_root}/responses")
-        elements = tri.where("accepted").select(
-            "response_id", "fetched_at", F.posexplode("users_array").alias("position", "user"))
-        occ = flatten_users(elements).persist(StorageLevel.MEMORY_AND_DISK)
+        occ = user_occurrences(pages).persist(StorageLevel.MEMORY_AND_DISK)
         T.replace_table(occ.where(F.col("id").isNull()), f"{quarantine_root}/users_without_id")
         if tri.where("accepted").isEmpty():
             occ.unpersist()
