@@ -467,13 +467,18 @@ def q_recon_sampled_mismatch_rate(spark, data_dir):
 # ------------------------------------------------------------ imputation
 
 def education_imputation(target: DataFrame, label: str = CATEGORY, key: str = KEY,
-                         max_depth: int = 8, seed: int = 7) -> DataFrame:
+                         max_depth: int = 6, seed: int = 7, holdout: float = 0.2,
+                         min_gain: float = 0.01) -> DataFrame:
     """Predict null ``label`` values of the target from its other columns.
 
-    A decision tree (Spark MLlib, trained on the rows whose label is known)
-    over every column but the key: text columns are indexed (unseen and null
-    values get their own index), numbers are used as they are with nulls
-    set to a sentinel.  Predictions are always categories seen in training.
+    Candidate model: a decision tree (Spark MLlib) over every column but the
+    key; text columns are indexed (unseen and null values get their own
+    index), numbers are used as they are with nulls set to a sentinel.  It is
+    checked on a held-out part of the rows whose label is known (chosen by a
+    hash of the row) against always predicting the most frequent category;
+    the tree is used only if it is at least ``min_gain`` more accurate there,
+    otherwise every null gets the most frequent category.  Predictions are
+    always categories seen in training.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import DecisionTreeClassifier
@@ -485,16 +490,34 @@ def education_imputation(target: DataFrame, label: str = CATEGORY, key: str = KE
     numeric = [c for c in features if types[c] in NUMERIC_TYPES]
     prepared = target.select(key, label, *text,
                              *[F.coalesce(F.col(c).cast("double"), F.lit(-1e9)).alias(c) for c in numeric])
-    train = prepared.where(F.col(label).isNotNull())
-    indexers = [StringIndexer(inputCol=c, outputCol=f"_i_{c}", handleInvalid="keep") for c in text]
-    label_indexer = StringIndexer(inputCol=label, outputCol="_label").fit(train)
-    assembler = VectorAssembler(inputCols=[f"_i_{c}" for c in text] + numeric, outputCol="_features")
-    tree = DecisionTreeClassifier(labelCol="_label", featuresCol="_features", maxDepth=max_depth,
-                                  maxBins=64, seed=seed)
-    model = Pipeline(stages=[*indexers, label_indexer, assembler, tree]).fit(train)
-    to_label = IndexToString(inputCol="prediction", outputCol="predicted", labels=label_indexer.labels)
-    scored = to_label.transform(model.transform(prepared.where(F.col(label).isNull())))
-    return scored.select(key, "predicted")
+    known = prepared.where(F.col(label).isNotNull())
+    unknown = prepared.where(F.col(label).isNull())
+    majority = known.groupBy(label).count().orderBy(F.desc("count"), F.asc(label)).first()
+    if majority is None:
+        return unknown.select(key, F.lit(None).cast("string").alias("predicted"))
+
+    def fit(train: DataFrame):
+        indexers = [StringIndexer(inputCol=c, outputCol=f"_i_{c}", handleInvalid="keep") for c in text]
+        label_indexer = StringIndexer(inputCol=label, outputCol="_label").fit(train)
+        assembler = VectorAssembler(inputCols=[f"_i_{c}" for c in text] + numeric, outputCol="_features")
+        tree = DecisionTreeClassifier(labelCol="_label", featuresCol="_features", maxDepth=max_depth,
+                                      maxBins=64, seed=seed, minInstancesPerNode=5)
+        model = Pipeline(stages=[*indexers, label_indexer, assembler, tree]).fit(train)
+        to_label = IndexToString(inputCol="prediction", outputCol="predicted", labels=label_indexer.labels)
+        return lambda df: to_label.transform(model.transform(df))
+
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in prepared.columns], F.lit(seed)), F.lit(1000))
+    marked = known.withColumn("_held", bucket < int(holdout * 1000))
+    train, held = marked.where(~F.col("_held")).drop("_held"), marked.where("_held").drop("_held")
+    use_tree = False
+    if not train.isEmpty() and not held.isEmpty():
+        scored = fit(train)(held)
+        acc = scored.agg(F.avg((F.col("predicted") == F.col(label)).cast("double")).alias("tree"),
+                         F.avg((F.col(label) == F.lit(majority[0])).cast("double")).alias("base")).first()
+        use_tree = acc["tree"] is not None and acc["tree"] >= acc["base"] + min_gain
+    if use_tree:
+        return fit(known)(unknown).select(key, "predicted")
+    return unknown.select(key, F.lit(majority[0]).alias("predicted"))
 
 
 def q_education_imputation(spark, data_dir):
