@@ -316,7 +316,12 @@ def sampled_mismatch_rate(a: DataFrame, b: DataFrame, key: str = KEY, columns=CO
 
 
 def table_profile(tables: dict[str, DataFrame]) -> DataFrame:
-    """Per table and column: rows, nulls, distinct values and range."""
+    """Per table and column: rows, nulls, distinct values and range.
+
+    Cells are first counted per (table, column, value), which combines on the
+    map side and leaves one row per distinct value; the per-column figures
+    are plain sums, counts, minima and maxima over those rows.
+    """
     parts = []
     for name, df in tables.items():
         cells = []
@@ -324,15 +329,16 @@ def table_profile(tables: dict[str, DataFrame]) -> DataFrame:
             numeric = t in NUMERIC_TYPES
             cells.append(F.struct(F.lit(c).alias("column_name"),
                                   (F.col(c).cast("double") if numeric else F.lit(None).cast("double")).alias("num"),
-                                  (F.lit(None).cast("string") if numeric else F.col(c).cast("string")).alias("txt"),
-                                  F.col(c).isNull().alias("is_null")))
+                                  (F.lit(None).cast("string") if numeric else F.col(c).cast("string")).alias("txt")))
         parts.append(df.select(F.lit(name).alias("table_name"), F.inline(F.array(*cells))))
     cells = parts[0]
     for p in parts[1:]:
         cells = cells.unionByName(p)
-    return cells.groupBy("table_name", "column_name").agg(
-        F.count(F.lit(1)).alias("rows"), F.count_if("is_null").alias("nulls"),
-        F.count_distinct(F.coalesce(F.col("txt"), F.col("num").cast("string"))).alias("distinct_values"),
+    values = cells.groupBy("table_name", "column_name", "num", "txt").agg(F.count(F.lit(1)).alias("n"))
+    is_null = F.col("num").isNull() & F.col("txt").isNull()
+    return values.groupBy("table_name", "column_name").agg(
+        F.sum("n").alias("rows"), F.coalesce(F.sum(F.when(is_null, F.col("n"))), F.lit(0)).alias("nulls"),
+        F.count_if(~is_null).alias("distinct_values"),
         F.min("num").alias("min_num"), F.max("num").alias("max_num"),
         F.min("txt").alias("min_text"), F.max("txt").alias("max_text"))
 

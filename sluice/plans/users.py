@@ -144,26 +144,32 @@ def load_users(pages: DataFrame, table_root: str, quarantine_root: str) -> dict:
     tables.  The new table is checked (id unique and not null) before it is
     written; a violation raises and the previous table stays.  When no
     response is accepted nothing is written.  Returns a small report.
+
+    Bodies are parsed once: the triaged responses (bodies kept only for the
+    rejected ones) and the users table are persisted for the writes and the
+    checks that read them.
     """
-    spark = pages.sparkSession
-    tri = triage(pages).persist(StorageLevel.MEMORY_AND_DISK)
+    tri = (triage(pages).withColumn("body", F.when(~F.col("accepted"), F.col("body")))
+           .persist(StorageLevel.MEMORY_AND_DISK))
+    cached = [tri]
     try:
         rejected = tri.where(~F.col("accepted")).select("response_id", "request_url", "fetched_at",
                                                         "http_status", "reason", "body")
         T.replace_table(rejected, f"{quarantine_root}/responses")
-        occ = user_occurrences(pages).persist(StorageLevel.MEMORY_AND_DISK)
+        elements = tri.select("response_id", "fetched_at", F.posexplode("users_array").alias("position", "user"))
+        occ = flatten_users(elements).persist(StorageLevel.MEMORY_AND_DISK)
+        cached.append(occ)
         T.replace_table(occ.where(F.col("id").isNull()), f"{quarantine_root}/users_without_id")
         if tri.where("accepted").isEmpty():
-            occ.unpersist()
             return {"written": False, "rows": 0, "reason": "no accepted response"}
-        users = users_table(occ)
+        users = users_table(occ).persist(StorageLevel.MEMORY_AND_DISK)
+        cached.append(users)
         require_no_violations(violations(users, ["id"], ["id"]), "users")
         path = T.replace_table(users, table_root)
-        rows = spark.read.parquet(path).count()
-        occ.unpersist()
-        return {"written": True, "rows": rows, "path": path}
+        return {"written": True, "rows": users.count(), "path": path}
     finally:
-        tri.unpersist()
+        for df in cached:
+            df.unpersist()
 
 
 def merge_users(existing: DataFrame, batch_pages: DataFrame) -> DataFrame:
