@@ -47,9 +47,13 @@ LATE_AFTER_DAYS = 60
 # ------------------------------------------------------------ file structure
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per (drop_id, line_no) with ``copies``, the rows delivered."""
-    return lines.groupBy("drop_id", "line_no").agg(F.any_value("line").alias("line"),
-                                                   F.count(F.lit(1)).alias("copies"))
+    """One row per (drop_id, line_no) with ``copies``, the rows delivered.
+
+    Rows repeating a (drop_id, line_no) are copies of one record, so the line
+    text is part of the grouping key: the aggregate then only counts, which
+    Spark does with a hash aggregate combined on the map side.
+    """
+    return lines.groupBy("drop_id", "line_no", "line").agg(F.count(F.lit(1)).alias("copies"))
 
 
 def headers(dlines: DataFrame) -> DataFrame:
@@ -132,16 +136,6 @@ def schema_drift_by_drop(lines: DataFrame) -> DataFrame:
                       (in_header_order != present).alias("reordered"))
 
 
-def drop_stats(lines: DataFrame) -> DataFrame:
-    """Per drop: lines delivered, repeated lines, records, header presence."""
-    dl = distinct_lines(lines)
-    return dl.groupBy("drop_id").agg(
-        F.sum("copies").alias("delivered"),
-        (F.sum("copies") - F.count(F.lit(1))).alias("repeated_lines"),
-        F.count_if(F.col("line_no") > 1).alias("records"),
-        F.max(F.col("line_no") == 1).alias("has_header"))
-
-
 def drop_summary(lines: DataFrame, drops: DataFrame) -> DataFrame:
     """Every drop with its stats, collision flag and header names."""
     dl = distinct_lines(lines)
