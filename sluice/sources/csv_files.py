@@ -1,0 +1,81 @@
+"""Reading dropped CSV files.
+
+A payment drop is a headed CSV file.  ``read_csv_drop`` reads one file the way
+the collection desk receives it: quoted fields with doubled quotes, line
+breaks inside quotes, every value as text; header names are then trimmed and
+lower-cased.  A zero-byte file is an error (nothing was delivered), two
+headers that collide once normalized are an error naming both, and a
+header-only file gives an empty frame with its columns.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from sluice.sinks.archive import CSV_READ_OPTIONS
+
+
+class EmptyFileError(ValueError):
+    """The file has no bytes."""
+
+
+class HeaderCollisionError(ValueError):
+    """Two header names are equal once normalized."""
+
+
+def normalize_name(name: str) -> str:
+    """Header name with outer white space removed and lower-cased."""
+    return name.strip().lower()
+
+
+def normalize_columns(df: DataFrame) -> DataFrame:
+    """Rename every column to its normalized name; raise on a collision."""
+    seen: dict[str, str] = {}
+    for raw in df.columns:
+        norm = normalize_name(raw)
+        if norm in seen:
+            raise HeaderCollisionError(f"headers {seen[norm]!r} and {raw!r} both normalize to {norm!r}")
+        seen[norm] = raw
+    return df.toDF(*[normalize_name(c) for c in df.columns])
+
+
+def file_size(spark: SparkSession, path: str) -> int:
+    jvm = spark._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    return int(fs.getFileStatus(jpath).getLen())
+
+
+def read_csv_drop(spark: SparkSession, path: str) -> DataFrame:
+    """One dropped CSV file as text columns under normalized header names.
+
+    The file is read without a header so that Spark does not rename repeated
+    names; the first record (smallest row id: splits are numbered in file
+    order) is the header.  A missing path raises Spark's path-not-found error.
+    """
+    if file_size(spark, path) == 0:
+        raise EmptyFileError(f"{path} is empty")
+    raw = spark.read.options(**{**CSV_READ_OPTIONS, "header": "false"}).csv(path)
+    indexed = raw.withColumn("_row", F.monotonically_increasing_id())
+    first = indexed.orderBy("_row").first()
+    names = [first[c] if first[c] is not None else "" for c in raw.columns]
+    normalize_columns(raw.toDF(*names))
+    body = indexed.where(F.col("_row") > first["_row"]).drop("_row")
+    return body.toDF(*[normalize_name(n) for n in names])
+
+
+def read_csv_drops(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Several drops, each read with its own header, stacked by column name.
+
+    Adds ``source_file``.  Columns absent from a file are null for its rows.
+    """
+    frames = [read_csv_drop(spark, p).withColumn("source_file", F.lit(p)) for p in paths]
+    if not frames:
+        return spark.createDataFrame([], "source_file string")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
