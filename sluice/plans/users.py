@@ -17,6 +17,7 @@ from sluice.functions import json as J
 from sluice.operators.constraints import require_no_violations, violations
 from sluice.operators.graph import connected_components
 from sluice.operators.latest import latest_per_key
+from sluice.operators.sequence import number_within_key, previous_in_key
 from sluice.sinks import tables as T
 from sluice.sources.tables import user_pages
 
@@ -245,12 +246,17 @@ def user_age_profile(users: DataFrame) -> DataFrame:
                          (F.col("users") / F.sum("users").over(per_uf)).alias("share"), "over_40")
 
 
+OCCURRENCE_ORDER = ("fetched_at", "response_id", "position")
+
+
 def _ordered_history(pages: DataFrame) -> DataFrame:
-    """Occurrences with an id, each with its predecessor's values (same id)."""
+    """Occurrences with an id, each with its predecessor's values (same id).
+
+    The predecessor is found without a window per id, so an id fetched a
+    very large number of times is spread over several tasks.
+    """
     occ = user_occurrences(pages).where(F.col("id").isNotNull())
-    w = Window.partitionBy("id").orderBy("fetched_at", "response_id", "position")
-    prev = F.lag(F.struct("response_id", *ATTRIBUTE_COLUMNS)).over(w)
-    return occ.withColumn("_prev", prev)
+    return previous_in_key(occ, "id", OCCURRENCE_ORDER, ["response_id", *ATTRIBUTE_COLUMNS])
 
 
 def user_changes(pages: DataFrame) -> DataFrame:
@@ -269,18 +275,25 @@ def user_changes(pages: DataFrame) -> DataFrame:
 
 
 def user_history(pages: DataFrame) -> DataFrame:
-    """Type-2 history: one row per version with ``valid_from``/``valid_to``."""
+    """Type-2 history: one row per version with ``valid_from``/``valid_to``.
+
+    A version starts at an occurrence whose attributes differ from the
+    previous occurrence of the id (nulls equal).  Versions are numbered and
+    each is closed by the next one's start, both without a window per id.
+    """
     h = _ordered_history(pages)
     same = F.lit(True)
     for c in ATTRIBUTE_COLUMNS:
         same = same & F.equal_null(F.col(f"_prev.{c}"), F.col(c))
-    starts = h.where(F.col("_prev").isNull() | ~same)
-    w = Window.partitionBy("id").orderBy("fetched_at", "response_id", "position")
-    return (starts.select(*USER_COLUMNS,
-                          F.row_number().over(w).cast("bigint").alias("version"),
-                          F.col("fetched_at").alias("valid_from"),
-                          F.lead("fetched_at").over(w).alias("valid_to"))
-            .withColumn("is_current", F.col("valid_to").isNull()))
+    starts = h.where(F.col("_prev").isNull() | ~same).drop("_prev")
+    numbered = number_within_key(starts, "id", OCCURRENCE_ORDER, "version")
+    # The next version is the previous one in reversed order.
+    reversed_order = numbered.select("*", (-F.unix_micros("fetched_at")).alias("_r0"),
+                                     (-F.col("response_id")).alias("_r1"), (-F.col("position")).alias("_r2"))
+    closed = previous_in_key(reversed_order, "id", ["_r0", "_r1", "_r2"], ["fetched_at"], "_next")
+    return closed.select(*USER_COLUMNS, "version", F.col("fetched_at").alias("valid_from"),
+                         F.col("_next.fetched_at").alias("valid_to"),
+                         F.col("_next").isNull().alias("is_current"))
 
 
 def _link_key(column: str) -> Column:
