@@ -17,7 +17,7 @@ dropped_at``).  Line 1 is the header.  Every step is a DataFrame expression:
 from __future__ import annotations
 
 import os
-from concurrent.futures import ThreadPoolExecutor
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -27,7 +27,7 @@ from sluice.functions import csv as C
 from sluice.functions.time import utc_date, utc_month, utc_stamp, utc_weekday
 from sluice.operators.latest import earliest_per_key, latest_per_key
 from sluice.sinks import tables as T
-from sluice.sinks.archive import write_csv_archive
+from sluice.sinks.archive import write_csv_archives
 from sluice.sources.tables import payment_drops, payment_lines
 
 # Canonical record columns (normalized names with spaces read as underscores)
@@ -49,11 +49,11 @@ LATE_AFTER_DAYS = 60
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per (drop_id, line_no) with ``copies``, the rows delivered.
 
-    Rows repeating a (drop_id, line_no) are copies of one record, so the line
-    text is part of the grouping key: the aggregate then only counts, which
-    Spark does with a hash aggregate combined on the map side.
+    Rows repeating a (drop_id, line_no) are copies of one record; the
+    aggregate keeps one line and counts, combining on the map side.
     """
-    return lines.groupBy("drop_id", "line_no", "line").agg(F.count(F.lit(1)).alias("copies"))
+    return lines.groupBy("drop_id", "line_no").agg(F.any_value("line").alias("line"),
+                                                   F.count(F.lit(1)).alias("copies"))
 
 
 def headers(dlines: DataFrame) -> DataFrame:
@@ -422,8 +422,30 @@ def drop_batch(dlines: DataFrame, drop_id: int, names: list[str]) -> DataFrame:
     return recs.select(*[F.try_element_at(F.col("fields"), F.lit(i + 1)).alias(n) for i, n in enumerate(names)])
 
 
+def archive_drops(dl: DataFrame, archived: list, archive_root: str) -> None:
+    """Write every archived drop as a headed CSV folder ``archive_root/<path>``.
+
+    Drops are grouped by their normalized header; each group is written by one
+    partitioned job (a large drop spreads over several tasks) and never over
+    an existing archive.
+    """
+    by_header: dict[tuple, list] = {}
+    for r in archived:
+        by_header.setdefault(tuple(r.names), []).append(r)
+    for i, (names, rows) in enumerate(by_header.items()):
+        ids = {r.drop_id: os.path.basename(r.archive_path) for r in rows}
+        target = dl.where(F.col("drop_id").isin(list(ids)) & (F.col("line_no") > 1))
+        path_of = F.element_at(F.create_map(*[x for d, p in ids.items() for x in (F.lit(d), F.lit(p))]),
+                               F.col("drop_id"))
+        fields = C.split_fields(F.col("line"))
+        batch = target.select(path_of.alias("_archive"),
+                              *[F.try_element_at(fields, F.lit(j + 1)).alias(n) for j, n in enumerate(names)])
+        folder = os.path.join(archive_root, ARCHIVE_FOLDER)
+        write_csv_archives(batch, "_archive", folder, f"{archive_root}/_staging/{uuid.uuid4().hex}-{i}")
+
+
 def load_drops(lines: DataFrame, drops: DataFrame, table_root: str, archive_root: str,
-               failures_root: str | None = None, threads: int = 4) -> DataFrame:
+               failures_root: str | None = None) -> DataFrame:
     """Process drops in arrival order: weekday drops replace the payments
     table, weekend drops are archived as headed CSV under ``archive_root``.
 
@@ -446,10 +468,7 @@ def load_drops(lines: DataFrame, drops: DataFrame, table_root: str, archive_root
         work = (outcomes.where(F.col("outcome").isin("loaded", "archived"))
                 .select("drop_id", "dropped_at", "outcome", "archive_path", "names")
                 .orderBy("dropped_at", "drop_id").collect())
-        archived = [r for r in work if r.outcome == "archived"]
-        with ThreadPoolExecutor(max_workers=threads) as pool:
-            list(pool.map(lambda r: write_csv_archive(drop_batch(dl, r.drop_id, r.names),
-                                                      os.path.join(archive_root, r.archive_path)), archived))
+        archive_drops(dl, [r for r in work if r.outcome == "archived"], archive_root)
         loaded = [r for r in work if r.outcome == "loaded"]
         if loaded:
             last = loaded[-1]
