@@ -136,9 +136,11 @@ def schema_drift_by_drop(lines: DataFrame) -> DataFrame:
                       (in_header_order != present).alias("reordered"))
 
 
-def drop_summary(lines: DataFrame, drops: DataFrame) -> DataFrame:
-    """Every drop with its stats, collision flag and header names."""
-    dl = distinct_lines(lines)
+def drop_summary(lines: DataFrame, drops: DataFrame, dl: DataFrame | None = None) -> DataFrame:
+    """Every drop with its stats, collision flag and header names.
+
+    ``dl`` may pass the already de-duplicated lines."""
+    dl = distinct_lines(lines) if dl is None else dl
     stats = dl.groupBy("drop_id").agg(
         F.sum("copies").alias("delivered"),
         (F.sum("copies") - F.count(F.lit(1))).alias("repeated_lines"),
@@ -180,10 +182,10 @@ def payment_route_plan(drops: DataFrame) -> DataFrame:
                         archive_name(F.col("file_name"), F.col("dropped_at")).alias("archive_name"))
 
 
-def drop_outcomes(lines: DataFrame, drops: DataFrame) -> DataFrame:
+def drop_outcomes(lines: DataFrame, drops: DataFrame, dl: DataFrame | None = None) -> DataFrame:
     """What processing each drop does: failed_empty, failed_collision,
     skipped_empty, loaded (weekdays) or archived (weekends)."""
-    s = drop_summary(lines, drops)
+    s = drop_summary(lines, drops, dl)
     wd = utc_weekday(F.col("dropped_at"))
     outcome = (F.when(F.col("delivered") == 0, "failed_empty")
                .when(F.col("collision"), "failed_collision")
@@ -441,7 +443,8 @@ def archive_drops(dl: DataFrame, archived: list, archive_root: str) -> None:
         batch = target.select(path_of.alias("_archive"),
                               *[F.try_element_at(fields, F.lit(j + 1)).alias(n) for j, n in enumerate(names)])
         folder = os.path.join(archive_root, ARCHIVE_FOLDER)
-        write_csv_archives(batch, "_archive", folder, f"{archive_root}/_staging/{uuid.uuid4().hex}-{i}")
+        write_csv_archives(batch, "_archive", list(ids.values()), folder,
+                           f"{archive_root}/_staging/{uuid.uuid4().hex}-{i}")
 
 
 def load_drops(lines: DataFrame, drops: DataFrame, table_root: str, archive_root: str,
@@ -457,7 +460,7 @@ def load_drops(lines: DataFrame, drops: DataFrame, table_root: str, archive_root
     """
     spark = lines.sparkSession
     dl = distinct_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    outcomes = drop_outcomes(lines, drops).persist(StorageLevel.MEMORY_AND_DISK)
+    outcomes = drop_outcomes(lines, drops, dl).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if failures_root:
             hdr = headers(dl).where("collision").select("drop_id", "raw_names", "names").collect()
