@@ -274,26 +274,69 @@ def user_changes(pages: DataFrame) -> DataFrame:
                     "old_response_id", "new_response_id", "changed_at"))
 
 
-def user_history(pages: DataFrame) -> DataFrame:
-    """Type-2 history: one row per version with ``valid_from``/``valid_to``.
+HISTORY_COLUMNS = (*USER_COLUMNS, "version", "valid_from", "valid_to", "is_current")
 
-    A version starts at an occurrence whose attributes differ from the
-    previous occurrence of the id (nulls equal).  Versions are numbered and
-    each is closed by the next one's start, both without a window per id.
-    """
-    h = _ordered_history(pages)
+
+def _versions(occ: DataFrame, first_version: Column | None = None) -> DataFrame:
+    """Version rows from occurrences that carry ``_prev`` (the previous
+    occurrence of the id); numbered from ``first_version`` (default 1)."""
     same = F.lit(True)
     for c in ATTRIBUTE_COLUMNS:
         same = same & F.equal_null(F.col(f"_prev.{c}"), F.col(c))
-    starts = h.where(F.col("_prev").isNull() | ~same).drop("_prev")
+    starts = occ.where(F.col("_prev").isNull() | ~same).drop("_prev")
     numbered = number_within_key(starts, "id", OCCURRENCE_ORDER, "version")
+    if first_version is not None:
+        numbered = numbered.withColumn("version", F.col("version") + first_version - 1)
     # The next version is the previous one in reversed order.
     reversed_order = numbered.select("*", (-F.unix_micros("fetched_at")).alias("_r0"),
                                      (-F.col("response_id")).alias("_r1"), (-F.col("position")).alias("_r2"))
     closed = previous_in_key(reversed_order, "id", ["_r0", "_r1", "_r2"], ["fetched_at"], "_next")
     return closed.select(*USER_COLUMNS, "version", F.col("fetched_at").alias("valid_from"),
                          F.col("_next.fetched_at").alias("valid_to"),
-                         F.col("_next").isNull().alias("is_current"))
+                         F.col("_next").isNull().alias("is_current"), "_seed")
+
+
+def user_history(pages: DataFrame) -> DataFrame:
+    """Type-2 history: one row per version with ``valid_from``/``valid_to``.
+
+    A version starts at an occurrence whose attributes differ from the
+    previous occurrence of the id (nulls equal).  Versions are numbered and
+    each is closed by the next one's start, both without a window per id.
+    """
+    occ = user_occurrences(pages).where(F.col("id").isNotNull()).withColumn("_seed", F.lit(False))
+    h = previous_in_key(occ, "id", OCCURRENCE_ORDER, ["response_id", *ATTRIBUTE_COLUMNS])
+    return _versions(h).drop("_seed")
+
+
+def merge_history(history: DataFrame, new_pages: DataFrame) -> DataFrame:
+    """Fold responses fetched after the stored history into it.
+
+    Each id's current version stands in front of its new occurrences as a
+    seed; a new occurrence that differs starts a new version, numbered after
+    the current one, and closes it (``valid_to`` set, ``is_current`` false).
+    Closed versions are kept as they are.  The new responses must be fetched
+    after the history's versions started.
+    """
+    occ = user_occurrences(new_pages).where(F.col("id").isNotNull()).withColumn("_seed", F.lit(False))
+    current = history.where("is_current")
+    touched = occ.select("id").distinct()
+    seeds = (current.join(touched, "id", "left_semi")
+             .select(*USER_COLUMNS, F.col("valid_from").alias("fetched_at"),
+                     F.lit(-1).cast("bigint").alias("response_id"), F.lit(-1).alias("position"),
+                     F.col("version").alias("_seed_version"), F.lit(True).alias("_seed")))
+    both = seeds.unionByName(occ.withColumn("_seed_version", F.lit(None).cast("bigint")))
+    h = previous_in_key(both, "id", OCCURRENCE_ORDER, ["response_id", *ATTRIBUTE_COLUMNS])
+    first = (seeds.select("id", "_seed_version").unionByName(
+        occ.select("id").distinct().join(seeds.select("id"), "id", "left_anti")
+        .withColumn("_seed_version", F.lit(1).cast("bigint"))))
+    versions = _versions(h.join(first.withColumnRenamed("_seed_version", "_base"), "id"), F.col("_base"))
+    # A seed row is the stored current version, re-emitted with its new end.
+    reopened = versions.where("_seed").select("id", "version", "valid_to", "is_current")
+    updated = (current.join(touched, "id", "left_semi").drop("valid_to", "is_current")
+               .join(reopened, ["id", "version"]))
+    untouched = history.join(updated.select("id", "version"), ["id", "version"], "left_anti")
+    fresh = versions.where(~F.col("_seed")).select(*HISTORY_COLUMNS)
+    return untouched.select(*HISTORY_COLUMNS).unionByName(updated.select(*HISTORY_COLUMNS)).unionByName(fresh)
 
 
 def _link_key(column: str) -> Column:
@@ -348,8 +391,16 @@ def run_users_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_user_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the history of the responses fetched before the median fetch
+    time, then fold the later responses into it (closing the versions they
+    change); return the stored history."""
+    pages = _pages(spark, data_dir)
+    cutoff = fetch_cutoff(pages)
     root = T.job_root(spark, data_dir, "user_history")
-    path = T.replace_table(user_history(_pages(spark, data_dir)), f"{root}/table")
+    T.replace_table(user_history(pages.where(F.col("fetched_at") < F.lit(cutoff))), f"{root}/table")
+    stored = T.read_current(spark, f"{root}/table")
+    path = T.replace_table(merge_history(stored, pages.where(F.col("fetched_at") >= F.lit(cutoff))),
+                           f"{root}/table")
     return spark.read.parquet(path)
 
 

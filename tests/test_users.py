@@ -137,3 +137,22 @@ def test_upsert_equals_full_load_and_is_idempotent(spark, sf001):
     full = [tuple(r) for r in U.build_users(pages).collect()]
     assert diff([tuple(r) for r in once.collect()], full) == ([], [])
     assert diff([tuple(r) for r in twice.collect()], full) == ([], [])
+
+
+def test_history_merge_equals_full_history(spark, sf001):
+    from sluice.sources.tables import user_pages
+    pages = user_pages(spark, sf001)
+    for cutoff in sorted({r.fetched_at for r in pages.select("fetched_at").collect()})[1::7]:
+        stored = U.user_history(pages.where(F.col("fetched_at") < F.lit(cutoff)))
+        merged = U.merge_history(stored, pages.where(F.col("fetched_at") >= F.lit(cutoff)))
+        full = [tuple(r) for r in U.user_history(pages).collect()]
+        assert diff([tuple(r) for r in merged.collect()], full) == ([], [])
+
+
+def test_history_merge_closes_changed_version(spark, pages):
+    early = pages.where(F.col("response_id") < 6)
+    stored = U.user_history(early)
+    merged = {(r.id, r.version): (r.is_current, r.valid_to) for r in
+              U.merge_history(stored, pages.where(F.col("response_id") == 6)).collect()}
+    assert merged[(1, 1)][0] is False and merged[(1, 1)][1] == datetime.datetime(2024, 4, 6)
+    assert merged[(1, 2)] == (True, None) and merged[(2, 1)] == (True, None)
