@@ -517,10 +517,20 @@ def q_payment_drop_triage(spark, data_dir):
     return payment_drop_triage(*_inputs(spark, data_dir))
 
 
+def split_quarantine(lines: DataFrame, quarantine_root: str, clean_root: str) -> str:
+    """Write the bad records (with their reason) and pass the others on as
+    typed records; returns the quarantine table's path."""
+    bad = payment_quarantine(lines)
+    path = T.replace_table(bad, quarantine_root)
+    stored_bad = lines.sparkSession.read.parquet(path).select("drop_id", "line_no")
+    T.replace_table(payment_csv_scan(lines).join(stored_bad, ["drop_id", "line_no"], "left_anti"), clean_root)
+    return path
+
+
 def q_payment_quarantine(spark, data_dir):
-    """Write the quarantine table and return it."""
+    """Write the quarantine and clean-record tables; return the quarantine."""
     root = T.job_root(spark, data_dir, "payments")
-    path = T.replace_table(payment_quarantine(payment_lines(spark, data_dir)), f"{root}/quarantine")
+    path = split_quarantine(payment_lines(spark, data_dir), f"{root}/quarantine", f"{root}/clean_records")
     return spark.read.parquet(path)
 
 

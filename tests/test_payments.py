@@ -99,3 +99,17 @@ def test_approximate_reports_within_bounds(spark, sf001):
             assert c in hh and abs(hh[c] - k / n) <= 0.1 * k / n
         if k < 0.005 * n:
             assert c not in hh
+
+
+def test_quarantine_and_clean_records_partition_the_scan(spark, sf001):
+    lines = payment_lines(spark, sf001)
+    root = tempfile.mkdtemp(prefix="quarantine-")
+    P.split_quarantine(lines, f"{root}/bad", f"{root}/clean")
+    from sluice.sinks.tables import read_current
+    bad = read_current(spark, f"{root}/bad")
+    clean = read_current(spark, f"{root}/clean")
+    records = P.distinct_lines(lines).where(F.col("line_no") > 1).count()
+    collided = bad.where(F.col("reason") == "header_collision").count()
+    assert bad.count() + clean.count() == records
+    assert clean.where(F.col("payment_id").isNull()).count() == 0
+    assert collided > 0
