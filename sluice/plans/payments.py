@@ -476,9 +476,11 @@ def load_drops(lines: DataFrame, drops: DataFrame, table_root: str, archive_root
         if loaded:
             last = loaded[-1]
             T.replace_table(drop_batch(dl, last.drop_id, last.names), table_root)
-        return outcomes.drop("names")
     finally:
+        outcomes.unpersist()
         dl.unpersist()
+    # Recomputed when read; the outcomes depend only on the input.
+    return drop_outcomes(lines, drops).drop("names")
 
 
 def archive_report(outcomes: DataFrame) -> DataFrame:
