@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -27,12 +26,18 @@ def build_session(master: str = "local[*]", app_name: str = "sluice", **conf: st
     return builder.getOrCreate()
 
 
-def warehouse_dir(spark: SparkSession) -> str:
-    """The session's warehouse folder, the default home of stored tables."""
-    path = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
+def absolute(path: str) -> str:
+    """A local path made absolute; a URI with a scheme (hdfs://, s3a://) as is."""
+    if "://" in path:
+        return path
     if path.startswith("file:"):
         path = path[len("file:"):]
-    return path
+    return os.path.abspath(path)
+
+
+def warehouse_dir(spark: SparkSession) -> str:
+    """The session's warehouse folder, the default home of stored tables."""
+    return absolute(spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse"))
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -47,11 +52,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    path = configured or os.path.join(os.path.abspath(warehouse_dir(spark)), "_checkpoints")
+    path = configured or f"{warehouse_dir(spark)}/_checkpoints"
     sc.setCheckpointDir(path)
     return sc.getCheckpointDir() or path
-
-
-def fresh_dir(parent: str, prefix: str) -> str:
-    """A new, unique folder name under ``parent`` (not created)."""
-    return os.path.join(parent, f"{prefix}-{uuid.uuid4().hex[:12]}")

@@ -21,7 +21,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sluice.session import warehouse_dir
+from sluice.session import absolute, warehouse_dir
 
 VERSION_PREFIX = "v-"
 SUCCESS_MARKER = "_SUCCESS"
@@ -96,9 +96,9 @@ def create_if_absent(df: DataFrame, root: str) -> bool:
 
 def dataset_key(source_dir: str) -> str:
     """A short stable name for an input folder, to keep job outputs apart."""
-    return hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
+    return hashlib.sha1(absolute(source_dir).encode()).hexdigest()[:12]
 
 
 def job_root(spark: SparkSession, source_dir: str, job: str) -> str:
     """Default home of a job's stored tables for one input folder."""
-    return os.path.join(os.path.abspath(warehouse_dir(spark)), "sluice", dataset_key(source_dir), job)
+    return f"{warehouse_dir(spark)}/sluice/{dataset_key(source_dir)}/{job}"

@@ -41,3 +41,10 @@ def test_archive_round_trip_keeps_text(spark):
     assert back.columns == ["due date", "b", "c"]
     got = sorted((tuple(r) for r in back.collect()), key=str)
     assert got == sorted([(" a ", 'say "hi"', "x,y"), (None, "line\nbreak", None)], key=str)
+
+
+def test_paths_keep_uris():
+    from sluice.session import absolute
+    assert absolute("hdfs://nn:8020/warehouse") == "hdfs://nn:8020/warehouse"
+    assert absolute("file:/tmp/w") == "/tmp/w"
+    assert absolute("rel").startswith("/")
