@@ -448,7 +448,7 @@ def archive_drops(dl: DataFrame, archived: list, archive_root: str) -> None:
 
 
 def load_drops(lines: DataFrame, drops: DataFrame, table_root: str, archive_root: str,
-               failures_root: str | None = None) -> DataFrame:
+               failures_root: str | None = None, outcomes_root: str | None = None) -> DataFrame:
     """Process drops in arrival order: weekday drops replace the payments
     table, weekend drops are archived as headed CSV under ``archive_root``.
 
@@ -456,7 +456,7 @@ def load_drops(lines: DataFrame, drops: DataFrame, table_root: str, archive_root
     both colliding headers, go to ``failures_root``); header-only drops are
     skipped.  Replacing the table once per weekday drop would leave it
     holding the last loaded drop, so only that drop is written.  Returns the
-    outcome of every drop.
+    outcome of every drop (stored under ``outcomes_root`` when given).
     """
     spark = lines.sparkSession
     dl = distinct_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
@@ -476,6 +476,8 @@ def load_drops(lines: DataFrame, drops: DataFrame, table_root: str, archive_root
         if loaded:
             last = loaded[-1]
             T.replace_table(drop_batch(dl, last.drop_id, last.names), table_root)
+        if outcomes_root:
+            return spark.read.parquet(T.replace_table(outcomes.drop("names"), outcomes_root))
     finally:
         outcomes.unpersist()
         dl.unpersist()
@@ -616,9 +618,7 @@ def q_payment_channel_shares(spark, data_dir):
 def _run_load(spark: SparkSession, data_dir: str) -> DataFrame:
     lines, drops = _inputs(spark, data_dir)
     root = T.job_root(spark, data_dir, "payments")
-    outcomes = load_drops(lines, drops, f"{root}/table", f"{root}/archive", f"{root}/failures")
-    path = T.replace_table(outcomes, f"{root}/outcomes")
-    return spark.read.parquet(path)
+    return load_drops(lines, drops, f"{root}/table", f"{root}/archive", f"{root}/failures", f"{root}/outcomes")
 
 
 def run_payments_load(spark, data_dir):
