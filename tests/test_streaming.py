@@ -88,3 +88,47 @@ def test_status_totals_stream_is_exact(spark):
     got = {r.status: (r.records, r.payments, r.amount) for r in
            SP.run_status_totals_stream(spark, inbox, f"{root}/ckpt", f"{root}/state").collect()}
     assert got == {"OPEN": (3, 3, 6.5), "PAID": (3, 3, 6.75), "LATE": (1, 1, 3.25)}
+
+
+def land_frame(df, inbox, name, stamp):
+    """Write ``df`` as one Parquet file in the inbox with the given mtime."""
+    os.makedirs(inbox, exist_ok=True)
+    scratch = tempfile.mkdtemp(prefix="landing-")
+    df.coalesce(1).write.mode("overwrite").parquet(scratch)
+    part = next(f for f in os.listdir(scratch) if f.endswith(".parquet"))
+    target = os.path.join(inbox, f"{name}.parquet")
+    os.replace(os.path.join(scratch, part), target)
+    os.utime(target, (stamp, stamp))
+
+
+def test_user_stream_resumes_to_the_full_load(spark, sf001):
+    from compare import diff
+    from sluice.plans import users as U
+    from sluice.sources.tables import user_pages
+    from sluice.streaming import users as SU
+    pages = user_pages(spark, sf001)
+    root = tempfile.mkdtemp(prefix="stream-")
+    inbox = os.path.join(root, "inbox")
+    args = (f"{root}/ckpt", f"{root}/state", f"{root}/quarantine")
+    land_frame(pages.where(F.col("response_id") % 2 == 0), inbox, "first", 1_700_000_000)
+    SU.run_user_pages_stream(spark, inbox, *args)
+    land_frame(pages.where(F.col("response_id") % 2 == 1), inbox, "second", 1_700_000_100)
+    got = [tuple(r) for r in SU.run_user_pages_stream(spark, inbox, *args).collect()]
+    assert diff(got, [tuple(r) for r in U.build_users(pages).collect()]) == ([], [])
+
+
+def test_recon_stream_resumes_to_the_batch_findings(spark, sf001):
+    from compare import diff
+    from sluice.plans import reconciliation as R
+    from sluice.sources.tables import applications
+    from sluice.streaming import reconcile as SR
+    a, b = applications(spark, sf001, "source"), applications(spark, sf001, "migrated")
+    schema = ", ".join(f"{c} {t}" for c, t in b.dtypes)
+    root = tempfile.mkdtemp(prefix="stream-")
+    inbox = os.path.join(root, "inbox")
+    half = F.pmod(F.hash("id"), F.lit(2)) == 0
+    land_frame(b.where(half), inbox, "first", 1_700_000_000)
+    SR.run_recon_stream(spark, a, inbox, schema, f"{root}/ckpt", f"{root}/state")
+    land_frame(b.where(~half), inbox, "second", 1_700_000_100)
+    got = [tuple(r) for r in SR.run_recon_stream(spark, a, inbox, schema, f"{root}/ckpt", f"{root}/state").collect()]
+    assert diff(got, [tuple(r) for r in R.findings(a, b).collect()]) == ([], [])
