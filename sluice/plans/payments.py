@@ -260,21 +260,32 @@ def payments_current(records: DataFrame) -> DataFrame:
                           count_as="versions").select(*CURRENT_COLUMNS)
 
 
-def merge_payments(stored: DataFrame, batch_records: DataFrame, all_versions: DataFrame) -> DataFrame:
-    """Upsert a batch into the stored current table.
-
-    An id's row is replaced when the batch holds a later version; new ids are
-    inserted.  ``versions`` is recounted from ``all_versions`` (every record
-    seen so far), so applying the same batch twice changes nothing.
+def merge_payments(stored: DataFrame, applied: DataFrame, batch_records: DataFrame,
+                   drops: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Upsert a batch of records into the stored current table.
+
+    ``applied`` lists the drop ids already merged; records of those drops are
+    skipped, so applying the same batch twice changes nothing.  An id's row
+    is replaced when the batch holds a later version (by dropped_at, drop_id,
+    line_no); new ids are inserted; ``versions`` adds the batch's record
+    count to the stored one, so the history is never re-read.  Returns the
+    new table and the new list of applied drops.
     """
-    batch = payments_current(batch_records).drop("versions")
-    cand = stored.drop("versions").withColumn("_rank", F.lit(0)).unionByName(batch.withColumn("_rank", F.lit(1)))
-    cand = cand.join(all_versions.select("drop_id", "dropped_at").distinct(), "drop_id", "left")
-    best = latest_per_key(cand, ["payment_id"], ["dropped_at", "drop_id", "line_no", "_rank"],
+    fresh = batch_records.join(applied.select("drop_id"), "drop_id", "left_anti")
+    batch = payments_current(fresh)
+    when = drops.select("drop_id", "dropped_at")
+    cand = (stored.withColumn("_stored", F.col("versions")).drop("versions")
+            .unionByName(batch.drop("versions").withColumn("_stored", F.lit(None).cast("bigint")))
+            .join(when, "drop_id", "left"))
+    best = latest_per_key(cand, ["payment_id"], ["dropped_at", "drop_id", "line_no"],
                           [c for c in CURRENT_COLUMNS if c not in ("payment_id", "versions")])
-    counts = (all_versions.where(F.col("payment_id").isNotNull()).groupBy("payment_id")
-              .agg(F.count(F.lit(1)).alias("versions")))
-    return best.join(counts, "payment_id", "left").select(*CURRENT_COLUMNS)
+    old = stored.select("payment_id", F.col("versions").alias("_old"))
+    new = batch.select("payment_id", F.col("versions").alias("_new"))
+    merged = (best.join(old, "payment_id", "left").join(new, "payment_id", "left")
+              .withColumn("versions", F.coalesce("_old", F.lit(0)) + F.coalesce("_new", F.lit(0)))
+              .select(*CURRENT_COLUMNS))
+    now_applied = applied.select("drop_id").unionByName(fresh.select("drop_id")).distinct()
+    return merged, now_applied
 
 
 def as_of_date(drops: DataFrame) -> DataFrame:
@@ -564,9 +575,12 @@ def run_payments_upsert(spark, data_dir):
     root = T.job_root(spark, data_dir, "payments_upsert")
     earlier = records.where(F.col("dropped_at") < F.lit(cutoff))
     T.replace_table(payments_current(earlier), f"{root}/table")
-    stored = T.read_current(spark, f"{root}/table")
-    merged = merge_payments(stored, records.where(F.col("dropped_at") >= F.lit(cutoff)), records)
+    T.replace_table(drops.where(F.col("dropped_at") < F.lit(cutoff)).select("drop_id"), f"{root}/applied")
+    stored, applied = T.read_current(spark, f"{root}/table"), T.read_current(spark, f"{root}/applied")
+    merged, now_applied = merge_payments(stored, applied, records.where(F.col("dropped_at") >= F.lit(cutoff)),
+                                         drops)
     path = T.replace_table(merged, f"{root}/table")
+    T.replace_table(now_applied, f"{root}/applied")
     return spark.read.parquet(path)
 
 

@@ -63,9 +63,11 @@ def test_upsert_equals_current_and_is_idempotent(spark, sf001):
     recs = P.payment_records(lines, drops)
     cutoff = sorted(r.dropped_at for r in drops.collect())[4]
     stored = P.payments_current(recs.where(F.col("dropped_at") < F.lit(cutoff)))
+    applied = drops.where(F.col("dropped_at") < F.lit(cutoff)).select("drop_id")
     batch = recs.where(F.col("dropped_at") >= F.lit(cutoff))
-    once = P.merge_payments(stored, batch, recs)
-    twice = P.merge_payments(once, batch, recs)
+    once, applied_once = P.merge_payments(stored, applied, batch, drops)
+    once, applied_once = once.cache(), applied_once.cache()
+    twice, _ = P.merge_payments(once, applied_once, batch, drops)
     full = [tuple(r) for r in P.payments_current(recs).collect()]
     assert diff([tuple(r) for r in once.collect()], full) == ([], [])
     assert diff([tuple(r) for r in twice.collect()], full) == ([], [])
