@@ -27,7 +27,9 @@ class EliasFano:
         values = values.astype(np.uint64)
         n, top = len(values), int(values[-1]) if len(values) else 0
         bits = min(56, max(0, (top // max(n, 1)).bit_length() - 1))
-        planes = ((values[:, None] >> np.arange(bits, dtype=np.uint64)) & ONE).astype(bool)
+        planes = np.empty((n, bits), bool)
+        for bit in range(bits):
+            planes[:, bit] = (values >> np.uint64(bit)) & ONE
         low = np.concatenate([np.packbits(planes.ravel(), bitorder="little"), np.zeros(8, np.uint8)])
         upper = (values >> np.uint64(bits)).astype(np.int64)
         ones = np.zeros(-(-(n + (top >> bits) + 2) // 64) * 64, bool)
