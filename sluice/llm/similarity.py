@@ -30,7 +30,9 @@ from sluice.sources.tables import read_table
 # The frequency sketch: so many counters in so many parts, whatever the corpus.
 COUNTERS = 1 << 20
 PARTS = 64
-RANGES = 16
+RANGES = 64
+# So many ids are sent to every executor at most (some 50 MB); more are joined by a shuffle.
+SENT_IDS = 1_000_000
 
 SETS = "doc_id long, set_id long, n int, ranges array<int>, prefix array<long>"
 
@@ -149,22 +151,31 @@ def enough(common, a: str, b: str, percent: int):
     return 100 * common >= percent * (F.col(a) + F.col(b) - common)
 
 
-def verified(pairs: DataFrame, sets: DataFrame, grams: DataFrame, percent: int) -> DataFrame:
+def verified(pairs: DataFrame, sets: DataFrame, documents: DataFrame, words: int, percent: int,
+             folder: str, turn: int) -> DataFrame:
     """The pairs (a, b) that are linked.  Hash ranges bound what two sets can
-    have in common; pairs that pass are compared in full."""
+    have in common; pairs that pass are compared in full, and only their texts
+    are read again."""
     def side(name: str) -> DataFrame:
-        return sets.select(F.col("set_id").alias(name), F.col("n").alias(f"n_{name}"), F.col("ranges").alias(f"r_{name}"))
+        return sets.select(F.col("set_id").alias(name), F.col("n").alias(f"n_{name}"),
+                           F.col("ranges").alias(f"r_{name}"), F.col("first_id").alias(f"d_{name}"))
 
     bound = F.aggregate(F.zip_with("r_a", "r_b", lambda x, y: F.least(x, y)), F.lit(0), lambda s, x: s + x)
-    close = pairs.join(side("a"), "a").join(side("b"), "b").where(enough(bound, "n_a", "n_b", percent))
+    close = stored(pairs.join(side("a"), "a").join(side("b"), "b").where(enough(bound, "n_a", "n_b", percent))
+                   .select("a", "b", "n_a", "n_b", "d_a", "d_b"), folder, f"close-{turn}")
+    ids = stored(close.select(F.explode(F.array("d_a", "d_b")).alias("doc_id")).distinct(), folder, f"ids-{turn}")
+    texts = documents.select("doc_id", "text").join(
+        F.broadcast(ids) if ids.count() <= SENT_IDS else ids, "doc_id", "left_semi")
+    grams = stored(full_sets(texts, words), folder, f"grams-{turn}")
     common = F.size(F.array_intersect("g_a", "g_b"))
     return (close.select("a", "b", "n_a", "n_b")
             .join(grams.select(F.col("set_id").alias("a"), F.col("grams").alias("g_a")), "a")
             .join(grams.select(F.col("set_id").alias("b"), F.col("grams").alias("g_b")), "b")
-            .where(enough(common, "n_a", "n_b", percent)).select("a", "b"))
+            .where(enough(common, "n_a", "n_b", percent)).select("a", "b").distinct())
 
 
-def linked_sets(shared: DataFrame, sets: DataFrame, grams: DataFrame, percent: int, folder: str) -> DataFrame:
+def linked_sets(shared: DataFrame, sets: DataFrame, documents: DataFrame, words: int, percent: int,
+                folder: str) -> DataFrame:
     """(node, component) for every set that shares a prefix n-gram with another.
 
     ``shared`` has a row (gram, set_id, n, at) for each such n-gram and set."""
@@ -177,7 +188,7 @@ def linked_sets(shared: DataFrame, sets: DataFrame, grams: DataFrame, percent: i
         groups = own.groupBy("gram", "component").agg(F.count(F.lit(1)).alias("size"), member)
         largest = stored(groups.groupBy("gram").agg(
             F.max(F.struct("size", "component", "member")).alias("largest"), F.sum("size").alias("all"),
-            F.count(F.lit(1)).alias("groups")).where("groups > 1"), folder, f"grams-{turn}")
+            F.count(F.lit(1)).alias("groups")).where("groups > 1"), folder, f"largest-{turn}")
         left = largest.agg(F.sum((F.col("all") - F.col("largest.size")) * F.col("all"))).first()[0] or 0
         found = links.count() if links is not None else 0
         last = left <= 2 * rows or found == before
@@ -197,7 +208,7 @@ def linked_sets(shared: DataFrame, sets: DataFrame, grams: DataFrame, percent: i
         pairs = (pairs.where(enough(F.least("nx", "ny"), "nx", "ny", percent))
                  .groupBy(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
                  .agg(F.min(enough(most, "nx", "ny", percent)).alias("possible")).where("possible").select("a", "b"))
-        fresh = stored(verified(pairs, sets, grams, percent), folder, f"links-{turn}")
+        fresh = stored(verified(pairs, sets, documents, words, percent, folder, turn), folder, f"links-{turn}")
         links = fresh if links is None else links.unionByName(fresh)
         edges = links.select(F.col("a").alias("node"), F.col("b").alias("token")).unionByName(
             links.select(F.col("b").alias("node"), F.col("b").alias("token")))
@@ -224,10 +235,7 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     several = (prefixes.groupBy("gram").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
                .where("low != high").select("gram"))
     shared = stored(prefixes.join(several, "gram").distinct(), folder, "shared")
-    wanted = shared.select("set_id").distinct().join(sets, "set_id").select("first_id").distinct()
-    texts = documents.select(F.col("doc_id").alias("first_id"), "text").join(wanted, "first_id")
-    grams = stored(full_sets(texts, words).dropDuplicates(["set_id"]), folder, "grams")
-    labels = linked_sets(shared, sets, grams, percent, folder).withColumnRenamed("node", "set_id")
+    labels = linked_sets(shared, sets, documents, words, percent, folder).withColumnRenamed("node", "set_id")
     named = sets.select("set_id", "first_id").join(labels, "set_id", "left").withColumn(
         "component", F.coalesce("component", "set_id"))
     smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
