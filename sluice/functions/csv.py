@@ -18,7 +18,8 @@ from sluice.functions.time import utc_date
 # a quoted field, or everything up to the next comma.  The record is scanned
 # with a comma prepended, so no match is ever empty (an empty match would make
 # the scanner skip the next character and lose a field after an empty one).
-FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
+# The possessive quantifiers keep no way back, so a field may have any length.
+FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*)'
 
 # Outer white space removed from header names and tokens (blanks, tabs, CR/LF).
 OUTER_SPACE = r"^\s+|\s+$"
@@ -30,7 +31,7 @@ NULL_TOKENS = ("", "NA")
 def unquote(field: Column) -> Column:
     """Remove the enclosing quotes of a quoted field and undouble inner quotes."""
     quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = F.regexp_replace(F.substring(field, 2, 1_000_000_000), r'"$', "")
+    inner = F.regexp_replace(F.substring(field, 2, 2_147_483_647), r'"$', "")
     return F.when(quoted, F.regexp_replace(inner, '""', '"')).otherwise(field)
 
 

@@ -11,10 +11,14 @@ def plain_number(value: Column) -> Column:
 
     ``100.0`` prints ``100``, ``0.5`` prints ``0.5``, ``2.5E7`` prints
     ``25000000``.  The shortest text of the double is converted to a decimal
-    exactly, so no digits are invented or lost (beyond 18 decimal places).
+    exactly, so no digits are invented or lost.  Numbers below 1 may have 38
+    decimal places; from 1e38 on the exponent stays.
     """
     shortest = value.cast("double").cast("string")
-    exact = shortest.try_cast("decimal(38,18)").cast("string")
+    size = F.abs(value.cast("double"))
+    exact = (F.when(size < 1, F.format_number(shortest.try_cast("decimal(38,38)"), 38))
+             .when(size < 1e20, shortest.try_cast("decimal(38,18)").cast("string"))
+             .otherwise(F.concat(shortest.try_cast("decimal(38,0)").cast("string"), F.lit("."))))
     trimmed = F.regexp_replace(F.regexp_replace(exact, r"0+$", ""), r"\.$", "")
     rendered = F.coalesce(trimmed, shortest)
     return F.when(rendered == "-0", F.lit("0")).otherwise(rendered)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from sluice.session import checkpoint_dir
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, component)``: component is the smallest node id in the component.
 
     ``nodes`` has a ``node`` column; ``edges`` has ``node`` and ``token``.
@@ -29,7 +29,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     checkpoint_dir(spark)
     edges = edges.select("node", "token").where(F.col("token").isNotNull()).distinct().checkpoint()
     labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         token_label = (edges.join(labels, "node")
                        .groupBy("token").agg(F.min("label").alias("tl")))
         offered = (edges.join(token_label, "token")
@@ -45,6 +45,4 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
         labels = shortcut
         if changed == 0:
             break
-    else:
-        raise RuntimeError("connected components did not converge")
     return labels.select("node", F.col("label").alias("component"))

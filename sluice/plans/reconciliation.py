@@ -266,8 +266,11 @@ def matched_singles(a: DataFrame, b: DataFrame, key: str = KEY, columns=COMPARED
     return sa.alias("a").join(sb.alias("b"), key)
 
 
-def _differs(a_col: Column, b_col: Column, numeric: bool) -> Column:
-    if numeric:
+def _differs(a_col: Column, b_col: Column, a_type: str, b_type: str) -> Column:
+    """Numbers compare by value: whole numbers exactly, others as doubles."""
+    if a_type in INTEGRAL_TYPES and b_type in INTEGRAL_TYPES:
+        return ~F.equal_null(a_col, b_col)
+    if a_type in NUMERIC_TYPES or b_type in NUMERIC_TYPES:
         return ~F.equal_null(a_col.cast("double"), b_col.cast("double"))
     return ~F.equal_null(a_col.cast("string"), b_col.cast("string"))
 
@@ -285,9 +288,8 @@ def column_diffs(a: DataFrame, b: DataFrame, key: str = KEY, columns=COMPARED_CO
     m = matched_singles(a, b, key, columns)
     cells = []
     for c in columns:
-        numeric = ta[c] in NUMERIC_TYPES or tb[c] in NUMERIC_TYPES
         av, bv = F.col(f"a.{c}"), F.col(f"b.{c}")
-        cells.append(F.when(_differs(av, bv, numeric),
+        cells.append(F.when(_differs(av, bv, ta[c], tb[c]),
                             F.struct(F.lit(c).alias("column_name"), _as_text(av, ta[c]).alias("source_value"),
                                      _as_text(bv, tb[c]).alias("target_value"))))
     return (m.select(key, F.explode(F.filter(F.array(*cells), lambda x: x.isNotNull())).alias("d"))
@@ -295,21 +297,18 @@ def column_diffs(a: DataFrame, b: DataFrame, key: str = KEY, columns=COMPARED_CO
 
 
 def sampled_mismatch_rate(a: DataFrame, b: DataFrame, key: str = KEY, columns=COMPARED_COLUMNS,
-                          min_fraction: float = 0.01, target_sample: int = 22_500, seed: int = 17) -> DataFrame:
+                          fraction: float = 0.8, seed: int = 17) -> DataFrame:
     """Per column, the share of matched pairs that differ, estimated on a hash
-    sample of ids.  The sample is at least ``min_fraction`` of the ids and at
-    least ``target_sample`` pairs (about three standard errors of 0.01)."""
+    sample of ids.  Both tables are cut to the same ``fraction`` of ids before
+    anything is grouped or joined.  22,500 pairs give three standard errors
+    within 0.01; very large tables need only a small fraction."""
     ta, tb = dict(a.dtypes), dict(b.dtypes)
-    m = matched_singles(a, b, key, columns)
-    n = m.count()
-    fraction = 1.0 if n == 0 else max(min_fraction, min(1.0, target_sample / n))
     buckets = 1_000_000
     picked = F.pmod(F.xxhash64(F.col(key), F.lit(seed)), F.lit(buckets)) < int(fraction * buckets)
-    sample = m.where(picked) if fraction < 1.0 else m
+    sample = matched_singles(a.where(picked), b.where(picked), key, columns)
     aggs = [F.count(F.lit(1)).alias("_n")]
     for c in columns:
-        numeric = ta[c] in NUMERIC_TYPES or tb[c] in NUMERIC_TYPES
-        aggs.append(F.avg(_differs(F.col(f"a.{c}"), F.col(f"b.{c}"), numeric).cast("double")).alias(c))
+        aggs.append(F.avg(_differs(F.col(f"a.{c}"), F.col(f"b.{c}"), ta[c], tb[c]).cast("double")).alias(c))
     stats = sample.agg(*aggs)
     rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("rate_est")) for c in columns])
     return stats.select(F.inline(rows), F.col("_n").alias("sampled_pairs"))
@@ -329,12 +328,14 @@ def table_profile(tables: dict[str, DataFrame]) -> DataFrame:
             numeric = t in NUMERIC_TYPES
             cells.append(F.struct(F.lit(c).alias("column_name"),
                                   (F.col(c).cast("double") if numeric else F.lit(None).cast("double")).alias("num"),
-                                  (F.lit(None).cast("string") if numeric else F.col(c).cast("string")).alias("txt")))
+                                  (F.lit(None).cast("string") if numeric else F.col(c).cast("string")).alias("txt"),
+                                  # Whole numbers above 2**53 that a double cannot tell apart.
+                                  (F.col(c).cast("string") if t in INTEGRAL_TYPES else F.lit(None).cast("string")).alias("whole")))
         parts.append(df.select(F.lit(name).alias("table_name"), F.inline(F.array(*cells))))
     cells = parts[0]
     for p in parts[1:]:
         cells = cells.unionByName(p)
-    values = cells.groupBy("table_name", "column_name", "num", "txt").agg(F.count(F.lit(1)).alias("n"))
+    values = cells.groupBy("table_name", "column_name", "num", "txt", "whole").agg(F.count(F.lit(1)).alias("n"))
     is_null = F.col("num").isNull() & F.col("txt").isNull()
     return values.groupBy("table_name", "column_name").agg(
         F.sum("n").alias("rows"), F.coalesce(F.sum(F.when(is_null, F.col("n"))), F.lit(0)).alias("nulls"),
@@ -503,11 +504,11 @@ def education_imputation(target: DataFrame, label: str = CATEGORY, key: str = KE
         return unknown.select(key, F.lit(None).cast("string").alias("predicted"))
 
     def fit(train: DataFrame):
-        indexers = [StringIndexer(inputCol=c, outputCol=f"_i_{c}", handleInvalid="keep") for c in text]
+        indexers = [StringIndexer(inputCol=c, outputCol=f"_i_{c}", handleInvalid="keep").fit(train) for c in text]
         label_indexer = StringIndexer(inputCol=label, outputCol="_label").fit(train)
         assembler = VectorAssembler(inputCols=[f"_i_{c}" for c in text] + numeric, outputCol="_features")
         tree = DecisionTreeClassifier(labelCol="_label", featuresCol="_features", maxDepth=max_depth,
-                                      maxBins=64, seed=seed, minInstancesPerNode=5)
+                                      maxBins=max([32, *(len(m.labels) + 1 for m in indexers)]), seed=seed, minInstancesPerNode=5)
         model = Pipeline(stages=[*indexers, label_indexer, assembler, tree]).fit(train)
         to_label = IndexToString(inputCol="prediction", outputCol="predicted", labels=label_indexer.labels)
         return lambda df: to_label.transform(model.transform(df))

@@ -15,6 +15,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # An object that repeats a key counts with the key's last value.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

@@ -17,26 +17,11 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Make sure per-row work (JSON parsing, CSV splitting) uses every core.
-
-    A large table is read as many splits and is left alone.  A small file
-    that arrives as fewer splits than the cluster has task slots is
-    round-robined over them, so one task does not parse the whole input.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def read_table(spark: SparkSession, base_dir: str, name: str,
-               columns: Sequence[str] | None = None, spread_rows: bool = False) -> DataFrame:
+               columns: Sequence[str] | None = None) -> DataFrame:
     """Read table ``name`` from ``base_dir``, keeping only ``columns``."""
     df = spark.read.parquet(table_path(base_dir, name))
-    if columns:
-        df = df.select(*columns)
-    return spread(df) if spread_rows else df
+    return df.select(*columns) if columns else df
 
 
 # Columns of the raw inputs, so each job states what it reads.
@@ -47,11 +32,11 @@ LINE_COLUMNS = ("drop_id", "line_no", "line")
 
 
 def user_pages(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "user_pages", USER_PAGES_COLUMNS, spread_rows=True)
+    return read_table(spark, base_dir, "user_pages", USER_PAGES_COLUMNS)
 
 
 def locality_responses(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "locality_responses", LOCALITY_COLUMNS, spread_rows=True)
+    return read_table(spark, base_dir, "locality_responses", LOCALITY_COLUMNS)
 
 
 def payment_drops(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -59,7 +44,7 @@ def payment_drops(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def payment_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "payment_lines", LINE_COLUMNS, spread_rows=True)
+    return read_table(spark, base_dir, "payment_lines", LINE_COLUMNS)
 
 
 def applications(spark: SparkSession, base_dir: str, side: str) -> DataFrame:

@@ -173,7 +173,7 @@ def test_sampled_rate_close_to_exact(spark, sf001):
     n = R.matched_singles(a, b).count()
     for r in diffs:
         exact[r.column_name] = r["count"] / n
-    for r in R.sampled_mismatch_rate(a, b, target_sample=2000).collect():
+    for r in R.sampled_mismatch_rate(a, b, fraction=0.3).collect():
         assert abs(r.rate_est - exact.get(r.column_name, 0.0)) <= 0.01 + 3 * (0.25 / r.sampled_pairs) ** 0.5
         assert r.sampled_pairs >= 0.01 * n
 
