@@ -27,10 +27,12 @@ from sluice.llm.words import hash_words, mix, run_hashes, run_starts, slices, sp
 from sluice.operators.graph import connected_components
 from sluice.sources.tables import read_table
 
-# The frequency sketch: so many counters in so many parts, whatever the corpus.
-COUNTERS = 1 << 20
+# The frequency sketch: 2**24 counters of one byte in so many parts, whatever the corpus.
+BITS = 24
 PARTS = 64
 RANGES = 64
+# Texts handled at once, in bytes.
+SLICE_BYTES = 6_000_000
 # So many ids are sent to every executor at most (some 50 MB); more are joined by a shuffle.
 SENT_IDS = 1_000_000
 
@@ -62,38 +64,45 @@ def words_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hash_words(words), bounds
 
 
+def counter(hashes: np.ndarray) -> np.ndarray:
+    """The counter of each n-gram."""
+    return (hashes >> np.uint64(64 - BITS)).astype(np.int32)
+
+
 def frequency_sketch(documents: DataFrame, words: int) -> np.ndarray:
-    """How often n-grams of each hash range occur in all documents.
+    """How often n-grams of each hash range occur in all documents, as eight
+    times the binary logarithm.
 
     A fixed number of counters, so it is small whatever the corpus.  It only
     decides the order of n-grams: where a frequent and a rare one share a
     counter, some more candidates are compared."""
-    width = COUNTERS // PARTS
+    width = (1 << BITS) // PARTS
 
     def count(batches):
-        total = np.zeros(COUNTERS, np.int64)
-        for part in slices(batches):
-            hashes, _ = ngram_sets(part.column("text"), words)
-            total += np.bincount((hashes >> np.uint64(44)).astype(np.int64), minlength=COUNTERS)
-        yield pa.RecordBatch.from_pydict(
-            {"part": pa.array(range(PARTS), pa.int32()),
-             "counts": pa.array([total[i * width:(i + 1) * width].astype("<u4").tobytes() for i in range(PARTS)])})
+        total = np.zeros(1 << BITS, np.uint8)
+        for part in slices(batches, max_bytes=SLICE_BYTES):
+            own, n = np.unique(counter(ngram_sets(part.column("text"), words)[0]), return_counts=True)
+            total[own] = np.minimum(total[own] + n, 255)
+        for i in range(PARTS):
+            yield pa.RecordBatch.from_pydict(
+                {"part": pa.array([i], pa.int32()), "counts": pa.array([total[i * width:(i + 1) * width].tobytes()])})
 
     def add(batches):
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            for part, counts in zip(batch.column("part").to_pylist(), batch.column("counts").to_pylist()):
-                sums[part] = sums.get(part, 0) + np.frombuffer(counts, "<u4").astype(np.int64)
-        if sums:
-            yield pa.RecordBatch.from_pydict(
-                {"part": pa.array(sums, pa.int32()), "counts": pa.array([v.tobytes() for v in sums.values()])})
+            for part, counts in zip(batch.column("part").to_pylist(), batch.column("counts")):
+                own = sums.setdefault(part, np.zeros(width, np.int64))
+                own += np.frombuffer(counts.as_buffer(), np.uint8)
+        for part, own in sums.items():
+            level = np.minimum(8 * np.log2(own + 1), 255).astype(np.uint8)
+            yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "counts": pa.array([level.tobytes()])})
 
     schema = "part int, counts binary"
     rows = (documents.select("text").mapInArrow(count, schema).repartition(PARTS, "part").mapInArrow(add, schema)
             .collect())
-    sketch = np.zeros(COUNTERS, np.int64)
+    sketch = np.zeros(1 << BITS, np.uint8)
     for r in rows:
-        sketch[r["part"] * width:(r["part"] + 1) * width] = np.frombuffer(r["counts"], np.int64)
+        sketch[r["part"] * width:(r["part"] + 1) * width] = np.frombuffer(r["counts"], np.uint8)
     return sketch
 
 
@@ -101,8 +110,12 @@ def distinct_sets(texts: pa.Array, words: int, counts: np.ndarray | None = None)
     """Every text's set: its n-grams (rare ones first if ``counts`` has their
     frequencies), the text each belongs to, the set sizes and identities."""
     hashes, owner = ngram_sets(texts, words)
-    keys = (hashes, owner) if counts is None else (hashes, counts[(hashes >> np.uint64(44)).astype(np.int64)], owner)
-    order = np.lexsort(keys)
+    keys = hashes
+    if counts is not None:
+        keys = (counts[counter(hashes)].astype(np.uint64) << np.uint64(56)) | (hashes >> np.uint64(8))
+    order = np.argsort(keys)
+    # Small integers are put in order without comparing them.
+    order = order[np.argsort(owner[order].astype(np.min_scalar_type(len(texts))), kind="stable")]
     hashes, owner = hashes[order], owner[order]
     first = np.ones(len(hashes), bool)
     first[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
@@ -123,7 +136,7 @@ def prefix_sets(documents: DataFrame, words: int, percent: int, sketch) -> DataF
     its n-grams fall into each hash range, and its prefix, rare n-grams first."""
     def describe(batches):
         counts = sketch.value
-        for part in slices(batches):
+        for part in slices(batches, max_bytes=SLICE_BYTES):
             hashes, owner, n, identity = distinct_sets(part.column("text"), words, counts)
             size = part.num_rows * RANGES
             ranges = np.bincount(owner * RANGES + (hashes & np.uint64(RANGES - 1)).astype(np.int64), minlength=size)
@@ -140,7 +153,7 @@ def prefix_sets(documents: DataFrame, words: int, percent: int, sketch) -> DataF
 def full_sets(documents: DataFrame, words: int) -> DataFrame:
     """(set_id, grams): the whole set of each document."""
     def collect(batches):
-        for part in slices(batches):
+        for part in slices(batches, max_bytes=SLICE_BYTES):
             hashes, _, n, identity = distinct_sets(part.column("text"), words)
             yield pa.RecordBatch.from_arrays([pa.array(identity), lists(hashes.view(np.int64), n)], ["set_id", "grams"])
     return documents.select("text").mapInArrow(collect, "set_id long, grams array<long>")
