@@ -10,8 +10,8 @@ ranges.  What remains is compared in full, once for each pair.
 Only groups are asked for, so a pair whose sets are already connected need not
 be compared.  In each round, every n-gram proposes links only between the
 largest group among its sets and the sets outside it, one member standing for
-the group.  When few pairs between groups are left, all of them are compared,
-which makes the groups exact.  A thousand near copies thus cost about a thousand
+the group.  When few pairs between groups are left, or a round has hardly lowered
+their number, all of them are compared, which makes the groups exact.  A thousand near copies thus cost about a thousand
 comparisons, not half a million.  Documents with equal sets count as one.
 """
 
@@ -194,7 +194,7 @@ def linked_sets(shared: DataFrame, sets: DataFrame, documents: DataFrame, words:
     ``shared`` has a row (gram, set_id, n, at) for each such n-gram and set."""
     nodes = stored(shared.select(F.col("set_id").alias("node")).distinct(), folder, "nodes")
     labels, links, rows = nodes.withColumn("component", F.col("node")), None, shared.count()
-    turn, before = 0, -1
+    turn, before = 0, None
     while True:
         own = shared.join(labels.withColumnRenamed("node", "set_id"), "set_id")
         member = F.max(F.struct(F.xxhash64("set_id", F.lit(turn)).alias("draw"), "set_id", "n", "at")).alias("member")
@@ -203,8 +203,7 @@ def linked_sets(shared: DataFrame, sets: DataFrame, documents: DataFrame, words:
             F.max(F.struct("size", "component", "member")).alias("largest"), F.sum("size").alias("all"),
             F.count(F.lit(1)).alias("groups")).where("groups > 1"), folder, f"largest-{turn}")
         left = largest.agg(F.sum((F.col("all") - F.col("largest.size")) * F.col("all"))).first()[0] or 0
-        found = links.count() if links is not None else 0
-        last = left <= 2 * rows or found == before
+        last = left <= 4 * rows or (before is not None and left > 0.9 * before)
         outside = own.join(largest, "gram").where(F.col("component") != F.col("largest.component"))
         x = [F.col("set_id").alias("x"), F.col("n").alias("nx"), F.col("at").alias("ax")]
         if last:
@@ -228,7 +227,7 @@ def linked_sets(shared: DataFrame, sets: DataFrame, documents: DataFrame, words:
         labels = connected_components(nodes, edges)
         if last:
             return labels
-        turn, before = turn + 1, found
+        turn, before = turn + 1, left
 
 
 def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
