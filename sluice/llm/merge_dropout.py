@@ -37,6 +37,7 @@ SKIPPED = 0.1
 VARIANTS = 4
 SHORT = 48  # characters of a word that is segmented side by side with others
 OTHER = 1 << 24  # a symbol from here on stands for a character without a piece
+NO_MERGE = 1 << 30  # a rank after those of all merges
 
 ROWS = "doc_id long, n_tokens long, ids_crc32 long, text_crc32 long, lossless boolean, ids array<int>"
 
@@ -62,6 +63,7 @@ class Segmenter:
                 self.symbols[ord(" " if piece == BLANK else piece)] = i
         self.size = len(model)
         self.order = np.argsort(np.argsort([-model.get_score(i) for i in range(len(model))], kind="stable"))
+        self.by_order = np.argsort(self.order)
         merges = {ids[p[:cut]] * self.size + ids[p[cut:]]: i for p, i in ids.items() for cut in range(1, len(p))
                   if p[:cut] in ids and p[cut:] in ids}
         self.merges = merges
@@ -98,31 +100,42 @@ class Segmenter:
             offer(i)
         return [s for s in own if s >= 0]
 
+    def _offers(self, symbols: np.ndarray, after: np.ndarray, key: np.ndarray, start: np.ndarray) -> np.ndarray:
+        """The rank of each symbol's merge with the one after it; NO_MERGE without one."""
+        pair = np.where((symbols < OTHER) & (after < OTHER), symbols * self.size + after, -1)
+        at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        found = np.flatnonzero(self.pairs[at] == pair)
+        merged = self.merged[at[found]]
+        kept = self._kept(key[found], start[found], merged)
+        ranks = np.full(len(symbols), NO_MERGE)
+        ranks[found[kept]] = self.order[merged[kept]]
+        return ranks
+
     def _together(self, symbols: np.ndarray, owner: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Segments many words, one merge of each at a time.  ``owner`` rises."""
+        """Segments many words, one merge of each at a time.  ``owner`` rises.
+
+        Only the merges beside a new symbol are looked up again."""
         start = np.arange(len(owner)) - np.searchsorted(owner, owner)
+        last = np.append(owner[1:] != owner[:-1], True)[:len(owner)]
+        ranks = self._offers(symbols, np.where(last, OTHER, np.roll(symbols, -1)), keys[owner], start)
         done = []
         while len(symbols):
-            pair = np.where((owner[1:] == owner[:-1]) & (symbols[1:] < OTHER) & (symbols[:-1] < OTHER),
-                            symbols[:-1] * self.size + symbols[1:], -1)
-            at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
-            found = np.flatnonzero(self.pairs[at] == pair)
-            merged = self.merged[at[found]]
-            kept = self._kept(keys[owner[found]], start[found], merged)
-            found, merged = found[kept], merged[kept]
             # The best candidate of each word; the leftmost of equals.
-            order = np.lexsort((found, self.order[merged], owner[found]))
-            first = np.ones(len(order), bool)
-            first[1:] = owner[found[order[1:]]] != owner[found[order[:-1]]]
-            found, merged = found[order[first]], merged[order[first]]
-            busy = np.zeros(len(keys), bool)
-            busy[owner[found]] = True
-            resting = ~busy[owner]
-            done.append((owner[resting], symbols[resting]))
-            symbols[found] = merged
-            on = ~resting
+            first = np.flatnonzero(start == 0)
+            best = np.minimum.reduceat((ranks << 32) + np.arange(len(ranks)), first)
+            busy = best < NO_MERGE << 32
+            on = np.repeat(busy, np.diff(np.append(first, len(symbols))))
+            done.append((owner[~on], symbols[~on]))
+            found = best[busy] & 0xFFFFFFFF
+            symbols[found] = self.by_order[best[busy] >> 32]
+            last[found] = last[found + 1]
             on[found + 1] = False
-            symbols, owner, start = symbols[on], owner[on], start[on]
+            place = np.cumsum(on) - 1
+            symbols, owner, start, last, ranks = (c[on] for c in (symbols, owner, start, last, ranks))
+            found = place[found]
+            changed = np.concatenate([found, found[start[found] > 0] - 1])
+            after = np.where(last[changed], OTHER, symbols[np.minimum(changed + 1, len(symbols) - 1)])
+            ranks[changed] = self._offers(symbols[changed], after, keys[owner[changed]], start[changed])
         owner, symbols = (np.concatenate(c) for c in zip(*done)) if done else (owner, symbols)
         order = np.argsort(owner, kind="stable")
         return owner[order], symbols[order]
@@ -180,7 +193,7 @@ def sampled_tokens(documents: DataFrame, vocabulary: str, seed: int = 0, skipped
     A null text is empty; a document with a null id has the first variant."""
     def encode(batches):
         own = segmenter(vocabulary, seed, skipped)
-        for part in slices(batches, max_bytes=4_000_000):
+        for part in slices(batches, max_bytes=8_000_000):
             texts = part.column("text").fill_null("").to_pylist()
             doc_ids = part.column("doc_id").fill_null(0).to_numpy().astype(np.uint64)
             variants = (mix(doc_ids + np.uint64(seed)) % np.uint64(VARIANTS)).astype(np.int64)
