@@ -182,9 +182,30 @@ def payment_route_plan(drops: DataFrame) -> DataFrame:
                         archive_name(F.col("file_name"), F.col("dropped_at")).alias("archive_name"))
 
 
-def drop_outcomes(lines: DataFrame, drops: DataFrame, dl: DataFrame | None = None) -> DataFrame:
+def own_archive_paths(outcomes: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """The outcomes with an archive path of its own for every archived drop.
+
+    Files of one name that arrive in the same second ask for the same path.  It
+    belongs to the drop that ``earlier`` outcomes gave it to, else to the first
+    by dropped_at and drop_id; the others append their drop id."""
+    claims = outcomes.select("archive_path", F.struct(F.lit(1).alias("turn"), "dropped_at", "drop_id").alias("claim"))
+    if earlier is not None:
+        claims = claims.unionByName(earlier.select(
+            "archive_path", F.struct(F.lit(0).alias("turn"), "dropped_at", "drop_id").alias("claim")))
+    owners = (claims.where(F.col("archive_path").isNotNull()).groupBy("archive_path")
+              .agg(F.min("claim")["drop_id"].alias("_owner")))
+    path = F.when(F.col("_owner") != F.col("drop_id"), F.concat_ws("_", "archive_path", "drop_id")).otherwise(
+        F.col("archive_path"))
+    return (outcomes.join(owners, "archive_path", "left").withColumn("archive_path", path)
+            .select(*outcomes.columns))
+
+
+def drop_outcomes(lines: DataFrame, drops: DataFrame, dl: DataFrame | None = None,
+                  earlier: DataFrame | None = None) -> DataFrame:
     """What processing each drop does: failed_empty, failed_collision,
-    skipped_empty, loaded (weekdays) or archived (weekends)."""
+    skipped_empty, loaded (weekdays) or archived (weekends).
+
+    ``earlier`` holds the outcomes of earlier runs, whose archives keep their paths."""
     s = drop_summary(lines, drops, dl)
     wd = utc_weekday(F.col("dropped_at"))
     outcome = (F.when(F.col("delivered") == 0, "failed_empty")
@@ -192,13 +213,14 @@ def drop_outcomes(lines: DataFrame, drops: DataFrame, dl: DataFrame | None = Non
                .when(F.col("records") == 0, "skipped_empty")
                .when(wd < 5, "loaded")
                .otherwise("archived"))
-    return s.select("drop_id", "file_name", "dropped_at", wd.alias("weekday"), outcome.alias("outcome"),
+    named = s.select("drop_id", "file_name", "dropped_at", wd.alias("weekday"), outcome.alias("outcome"),
                     F.when(outcome.startswith("failed"), F.lit(0)).otherwise(F.col("records"))
                     .cast("bigint").alias("records"),
                     F.when(outcome == "archived",
                            F.concat(F.lit(ARCHIVE_FOLDER + "/"), archive_name(F.col("file_name"), F.col("dropped_at"))))
                     .alias("archive_path"),
                     "names")
+    return own_archive_paths(named, earlier)
 
 
 def payment_quarantine(lines: DataFrame) -> DataFrame:
@@ -411,21 +433,19 @@ def payment_channel_shares(records: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------ load and archive
 
-class EmptyDropError(ValueError):
-    """A dropped file has no bytes at all."""
-
-
-class HeaderCollisionError(ValueError):
-    """Two header names are equal once normalized."""
-
-
-def collision_message(raw_names: list[str], names: list[str]) -> str:
-    seen: dict[str, str] = {}
-    for raw, name in zip(raw_names, names):
-        if name in seen:
-            return f"headers {seen[name]!r} and {raw!r} both normalize to {name!r}"
-        seen[name] = raw
-    return "no collision"
+def drop_failures(dlines: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """(drop_id, message) for every failed drop; a collision names both headers."""
+    here = F.filter(F.sequence(F.lit(2), F.size("names")),
+                    lambda i: F.array_position(F.col("names"), F.try_element_at(F.col("names"), i)) < i)
+    collisions = headers(dlines).where("collision").withColumn("_second", F.try_element_at(here, F.lit(1)))
+    name = F.try_element_at(F.col("names"), F.col("_second"))
+    first = F.array_position(F.col("names"), name).cast("int")
+    message = F.format_string("headers '%s' and '%s' both normalize to '%s'",
+                              F.try_element_at(F.col("raw_names"), first),
+                              F.try_element_at(F.col("raw_names"), F.col("_second")), name)
+    empty = outcomes.where(F.col("outcome") == "failed_empty")
+    return collisions.select("drop_id", message.alias("message")).unionByName(
+        empty.select("drop_id", F.lit("zero-byte file").alias("message")))
 
 
 def drop_batch(dlines: DataFrame, drop_id: int, names: list[str]) -> DataFrame:
@@ -435,31 +455,27 @@ def drop_batch(dlines: DataFrame, drop_id: int, names: list[str]) -> DataFrame:
     return recs.select(*[F.try_element_at(F.col("fields"), F.lit(i + 1)).alias(n) for i, n in enumerate(names)])
 
 
-def archive_drops(dl: DataFrame, archived: list, archive_root: str) -> None:
+def archive_drops(dl: DataFrame, archived: DataFrame, archive_root: str) -> None:
     """Write every archived drop as a headed CSV folder ``archive_root/<path>``.
 
     Drops are grouped by their normalized header; each group is written by one
     partitioned job (a large drop spreads over several tasks) and never over
     an existing archive.
     """
-    by_header: dict[tuple, list] = {}
-    for r in archived:
-        by_header.setdefault(tuple(r.names), []).append(r)
-    for i, (names, rows) in enumerate(by_header.items()):
-        ids = {r.drop_id: os.path.basename(r.archive_path) for r in rows}
-        target = dl.where(F.col("drop_id").isin(list(ids)) & (F.col("line_no") > 1))
-        path_of = F.element_at(F.create_map(*[x for d, p in ids.items() for x in (F.lit(d), F.lit(p))]),
-                               F.col("drop_id"))
+    folder = os.path.join(archive_root, ARCHIVE_FOLDER)
+    for i, (names,) in enumerate(archived.select("names").distinct().collect()):
+        name = F.regexp_extract("archive_path", "([^/]*)$", 1)
+        own = archived.where(F.col("names") == F.array(*map(F.lit, names))).select("drop_id", name.alias("_archive"))
         fields = C.split_fields(F.col("line"))
-        batch = target.select(path_of.alias("_archive"),
-                              *[F.try_element_at(fields, F.lit(j + 1)).alias(n) for j, n in enumerate(names)])
-        folder = os.path.join(archive_root, ARCHIVE_FOLDER)
-        write_csv_archives(batch, "_archive", list(ids.values()), folder,
+        batch = (dl.where(F.col("line_no") > 1).join(own.distinct(), "drop_id")
+                 .select("_archive", *[F.try_element_at(fields, F.lit(j + 1)).alias(n) for j, n in enumerate(names)]))
+        write_csv_archives(batch, "_archive", [r[0] for r in own.select("_archive").distinct().collect()], folder,
                            f"{archive_root}/_staging/{uuid.uuid4().hex}-{i}")
 
 
 def load_drops(lines: DataFrame, drops: DataFrame, table_root: str, archive_root: str,
-               failures_root: str | None = None, outcomes_root: str | None = None) -> DataFrame:
+               failures_root: str | None = None, outcomes_root: str | None = None,
+               earlier: DataFrame | None = None) -> DataFrame:
     """Process drops in arrival order: weekday drops replace the payments
     table, weekend drops are archived as headed CSV under ``archive_root``.
 
@@ -468,24 +484,19 @@ def load_drops(lines: DataFrame, drops: DataFrame, table_root: str, archive_root
     skipped.  Replacing the table once per weekday drop would leave it
     holding the last loaded drop, so only that drop is written.  Returns the
     outcome of every drop (stored under ``outcomes_root`` when given).
+    Archives keep the paths that ``earlier`` outcomes, or the stored ones, gave them.
     """
     spark = lines.sparkSession
+    if earlier is None and outcomes_root and T.table_exists(spark, outcomes_root):
+        earlier = T.read_current(spark, outcomes_root)
     dl = distinct_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    outcomes = drop_outcomes(lines, drops, dl).persist(StorageLevel.MEMORY_AND_DISK)
+    outcomes = drop_outcomes(lines, drops, dl, earlier).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if failures_root:
-            hdr = headers(dl).where("collision").select("drop_id", "raw_names", "names").collect()
-            msgs = [(r.drop_id, collision_message(r.raw_names, r.names)) for r in hdr]
-            failed = outcomes.where(F.col("outcome") == "failed_empty").select("drop_id").collect()
-            msgs += [(r.drop_id, "zero-byte file") for r in failed]
-            T.replace_table(spark.createDataFrame(msgs, "drop_id bigint, message string"), failures_root)
-        work = (outcomes.where(F.col("outcome").isin("loaded", "archived"))
-                .select("drop_id", "dropped_at", "outcome", "archive_path", "names")
-                .orderBy("dropped_at", "drop_id").collect())
-        archive_drops(dl, [r for r in work if r.outcome == "archived"], archive_root)
-        loaded = [r for r in work if r.outcome == "loaded"]
-        if loaded:
-            last = loaded[-1]
+            T.replace_table(drop_failures(dl, outcomes), failures_root)
+        archive_drops(dl, outcomes.where(F.col("outcome") == "archived"), archive_root)
+        last = outcomes.where(F.col("outcome") == "loaded").orderBy(F.desc("dropped_at"), F.desc("drop_id")).first()
+        if last:
             T.replace_table(drop_batch(dl, last.drop_id, last.names), table_root)
         if outcomes_root:
             return spark.read.parquet(T.replace_table(outcomes.drop("names"), outcomes_root))
@@ -493,7 +504,7 @@ def load_drops(lines: DataFrame, drops: DataFrame, table_root: str, archive_root
         outcomes.unpersist()
         dl.unpersist()
     # Recomputed when read; the outcomes depend only on the input.
-    return drop_outcomes(lines, drops).drop("names")
+    return drop_outcomes(lines, drops, earlier=earlier).drop("names")
 
 
 def archive_report(outcomes: DataFrame) -> DataFrame:
@@ -574,14 +585,13 @@ def run_payments_upsert(spark, data_dir):
     records = payment_records(lines, drops)
     root = T.job_root(spark, data_dir, "payments_upsert")
     earlier = records.where(F.col("dropped_at") < F.lit(cutoff))
-    T.replace_table(payments_current(earlier), f"{root}/table")
-    T.replace_table(drops.where(F.col("dropped_at") < F.lit(cutoff)).select("drop_id"), f"{root}/applied")
-    stored, applied = T.read_current(spark, f"{root}/table"), T.read_current(spark, f"{root}/applied")
+    first = T.replace_together({"table": payments_current(earlier), "applied": drops.where(
+        F.col("dropped_at") < F.lit(cutoff)).select("drop_id")}, root)
+    stored, applied = spark.read.parquet(f"{first}/table"), spark.read.parquet(f"{first}/applied")
     merged, now_applied = merge_payments(stored, applied, records.where(F.col("dropped_at") >= F.lit(cutoff)),
                                          drops)
-    path = T.replace_table(merged, f"{root}/table")
-    T.replace_table(now_applied, f"{root}/applied")
-    return spark.read.parquet(path)
+    path = T.replace_together({"table": merged, "applied": now_applied}, root)
+    return spark.read.parquet(f"{path}/table")
 
 
 def q_customer_open_balance(spark, data_dir):

@@ -366,9 +366,16 @@ def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_users_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the users table from the responses in ``data_dir``; return it."""
-    root = T.job_root(spark, data_dir, "users")
-    load_users(_pages(spark, data_dir), f"{root}/table", f"{root}/quarantine")
-    return T.read_current(spark, f"{root}/table")
+    root, pages = T.job_root(spark, data_dir, "users"), _pages(spark, data_dir)
+    load_users(pages, f"{root}/table", f"{root}/quarantine")
+    return stored_users(pages, f"{root}/table")
+
+
+def stored_users(pages: DataFrame, table_root: str) -> DataFrame:
+    """The stored users; an empty table where no load has written one yet."""
+    if T.table_exists(pages.sparkSession, table_root):
+        return T.read_current(pages.sparkSession, table_root)
+    return pages.sparkSession.createDataFrame([], build_users(pages.limit(0)).schema)
 
 
 def run_users_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -380,10 +387,7 @@ def run_users_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     earlier = pages.where(F.col("fetched_at") < F.lit(cutoff))
     later = pages.where(F.col("fetched_at") >= F.lit(cutoff))
     load_users(earlier, f"{root}/table", f"{root}/quarantine_initial")
-    if T.table_exists(spark, f"{root}/table"):
-        existing = T.read_current(spark, f"{root}/table")
-    else:
-        existing = spark.createDataFrame([], build_users(pages.limit(0)).schema)
+    existing = stored_users(pages, f"{root}/table")
     T.replace_table(user_occurrences(later).where(F.col("id").isNull()), f"{root}/quarantine_batch")
     merged = merge_users(existing, later)
     path = T.replace_table(merged, f"{root}/table")

@@ -86,6 +86,18 @@ def replace_table(df: DataFrame, root: str) -> str:
     return path
 
 
+def replace_together(frames: dict[str, DataFrame], root: str) -> str:
+    """Write several tables as one new version, each in a folder of its name.
+
+    Readers see all of them or none: the version's marker is written last."""
+    path = os.path.join(root, _new_version_name())
+    for name, df in frames.items():
+        df.write.mode("errorifexists").parquet(f"{path}/{name}")
+    fs, marker = _fs(df.sparkSession, f"{path}/{SUCCESS_MARKER}")
+    fs.create(marker).close()
+    return path
+
+
 def create_if_absent(df: DataFrame, root: str) -> bool:
     """Store ``df`` only when the table has no committed version yet."""
     if table_exists(df.sparkSession, root):

@@ -115,3 +115,29 @@ def test_quarantine_and_clean_records_partition_the_scan(spark, sf001):
     assert bad.count() + clean.count() == records
     assert clean.where(F.col("payment_id").isNull()).count() == 0
     assert collided > 0
+
+
+def weekend_drops(spark):
+    # Made-up drops: three portfolios deliver a file of one name in the same weekend second.
+    drops = spark.createDataFrame([(i, f"inbox/carteira_{i}/20240309/pagamentos_d-1.csv", "2024-03-09 09:00:00")
+                                   for i in (1, 2, 3)], "drop_id bigint, file_name string, dropped_at string") \
+        .withColumn("dropped_at", F.to_timestamp("dropped_at"))
+    lines = spark.createDataFrame([r for i, extra in ((1, ""), (2, ""), (3, ",Obs")) for r in
+                                   [(i, 1, "Payment_ID,Amount" + extra), (i, 2, f"{i}0,1.5" + extra)]],
+                                  "drop_id bigint, line_no bigint, line string")
+    return lines, drops
+
+
+def test_files_of_one_name_and_second_keep_their_own_archives(spark):
+    lines, drops = weekend_drops(spark)
+    root = tempfile.mkdtemp(prefix="payments-")
+    folders = (f"{root}/table", f"{root}/archive", f"{root}/failures", f"{root}/outcomes")
+    # The second drop arrives first and keeps its path; later runs write nothing again.
+    P.load_drops(lines.where("drop_id = 2"), drops.where("drop_id = 2"), *folders)
+    for _ in range(2):
+        paths = {r.drop_id: r.archive_path for r in P.load_drops(lines, drops, *folders).collect()}
+        assert paths[2] == "logs_cobranca/pagamentos_d-1_20240309_090000"
+        assert [paths[i] for i in (1, 3)] == [f"{paths[2]}_{i}" for i in (1, 3)]
+        for drop_id, path in paths.items():
+            assert [r[0] for r in read_csv_archive(spark, f"{root}/archive/{path}").collect()] == [f"{drop_id}0"]
+        assert len(os.listdir(f"{root}/archive/logs_cobranca")) == 3

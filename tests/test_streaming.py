@@ -90,6 +90,18 @@ def test_status_totals_stream_is_exact(spark):
     assert got == {"OPEN": (3, 3, 6.5), "PAID": (3, 3, 6.75), "LATE": (1, 1, 3.25)}
 
 
+def test_windowed_stream_emits_each_closed_day_once(spark):
+    root = tempfile.mkdtemp(prefix="stream-")
+    inbox = os.path.join(root, "inbox")
+    land(spark, inbox, DROPS[:3])
+    SP.run_windowed_stream(spark, inbox, f"{root}/ckpt", f"{root}/state")
+    land(spark, inbox, DROPS[3:])
+    days = SP.run_windowed_stream(spark, inbox, f"{root}/ckpt", f"{root}/state").collect()
+    final = spark.read.parquet(f"{root}/state/final").drop("batch").collect()
+    last = max(r.window_start for r in days)
+    assert sorted(map(tuple, final)) == sorted(tuple(r) for r in days if r.window_start != last)
+
+
 def land_frame(df, inbox, name, stamp):
     """Write ``df`` as one Parquet file in the inbox with the given mtime."""
     os.makedirs(inbox, exist_ok=True)

@@ -156,3 +156,10 @@ def test_history_merge_closes_changed_version(spark, pages):
               U.merge_history(stored, pages.where(F.col("response_id") == 6)).collect()}
     assert merged[(1, 1)][0] is False and merged[(1, 1)][1] == datetime.datetime(2024, 4, 6)
     assert merged[(1, 2)] == (True, None) and merged[(2, 1)] == (True, None)
+
+
+def test_indicators_of_a_feed_without_users(spark, sf001, tmp_path):
+    from sluice.plans.indicators import run_indicator_report
+    from sluice.sources.tables import user_pages
+    user_pages(spark, sf001).where("http_status <> 200").write.parquet(f"{tmp_path}/user_pages.parquet")
+    assert [r.vlr_indicador for r in run_indicator_report(spark, str(tmp_path)).collect()] == [None] * 4
