@@ -2,16 +2,17 @@
 
 A text's characters are merged pair by pair, the best-scored merge first.  For
 regularization each candidate merge is skipped with a small probability.  Whether
-it is depends only on a hash of the seed, the word, its variant and the candidate
-itself, so a run can be repeated exactly, on any cluster, and another seed gives
-other segmentations.  A document's variant is drawn from its id.
+it is depends only on a hash of the seed, the document, the word's place in it and
+the candidate itself, so a run can be repeated exactly, on any cluster, and another
+seed gives other segmentations.  Each occurrence of a word is sampled on its own.
 
 Any segmentation decodes to the text it came from.  Characters that the
 vocabulary lacks become byte tokens, as does the vocabulary's own sign for a
 blank where a text contains it.
 
-Words do not merge across blanks.  Each distinct word and variant of a batch is
-segmented once, all short ones side by side; long ones have an agenda each.
+Words do not merge across blanks.  Occurrences of a word that skip the same of its
+candidates have the same segmentation, so one of them is segmented for all: short
+words side by side, long ones with an agenda each.
 """
 
 from __future__ import annotations
@@ -34,10 +35,10 @@ VOCABULARY = "piece_bpe_32k.model"
 BLANK = "▁"
 UNIT = re.compile(r" *[^ ]+| +")
 SKIPPED = 0.1
-VARIANTS = 4
 SHORT = 48  # characters of a word that is segmented side by side with others
 OTHER = 1 << 24  # a symbol from here on stands for a character without a piece
 NO_MERGE = 1 << 30  # a rank after those of all merges
+TOGETHER = 100_000  # words segmented at once, which bounds a task's memory
 
 ROWS = "doc_id long, n_tokens long, ids_crc32 long, text_crc32 long, lossless boolean, ids array<int>"
 
@@ -69,6 +70,16 @@ class Segmenter:
         self.merges = merges
         self.pairs = np.array(sorted(merges), np.int64)
         self.merged = np.array([merges[k] for k in self.pairs.tolist()], np.int64)
+        # All pieces as a tree of characters: (node, character) to node, and each node's piece.
+        steps, ends = {}, {}
+        for piece, i in ids.items():
+            node = 0
+            for c in piece.replace(BLANK, " "):
+                node = steps.setdefault(node << 21 | ord(c), len(steps) + 1)
+            ends[node] = i
+        self.steps = np.array(sorted(steps), np.int64)
+        self.nodes = np.array([steps[k] for k in self.steps.tolist()], np.int64)
+        self.ends = np.array([ends.get(node, -1) for node in range(len(steps) + 1)], np.int64)
 
     def _kept(self, key: np.ndarray, start: np.ndarray, merged: np.ndarray) -> np.ndarray:
         """Whether the merge into ``merged`` at character ``start`` is not skipped."""
@@ -140,13 +151,55 @@ class Segmenter:
         order = np.argsort(owner, kind="stable")
         return owner[order], symbols[order]
 
-    def segment(self, words: list[str], variants: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _candidates(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Every merge that a word can be offered: its first character and its piece,
+        word by word, and how many each word has."""
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        chars = np.frombuffer("".join(words).encode("utf-32-le"), "<u4").astype(np.int64)
+        owner, stop = np.repeat(np.arange(len(words)), lengths), np.repeat(np.cumsum(lengths), lengths)
+        at, node, length, found = np.arange(len(chars)), np.zeros(len(chars), np.int64), 0, []
+        while len(at):
+            key = node << 21 | chars[at + length]
+            place = np.minimum(np.searchsorted(self.steps, key), len(self.steps) - 1)
+            on = self.steps[place] == key
+            at, node, length = at[on], self.nodes[place[on]], length + 1
+            if length > 1:
+                whole = self.ends[node] >= 0
+                found.append((at[whole], self.ends[node[whole]]))
+            on = at + length < stop[at]
+            at, node = at[on], node[on]
+        at, merged = (np.concatenate(c) for c in zip(*found)) if found else (at, node)
+        order = np.argsort(at, kind="stable")
+        at, merged = at[order], merged[order]
+        return at - (stop - lengths[owner])[at], merged, np.bincount(owner[at], minlength=len(words))
+
+    def _alike(self, words: list[str], word: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """One occurrence for each distinct word and choice of skipped candidates, and
+        which of these each occurrence is like.  A word with more than 64 candidates
+        is like no other."""
+        start, merged, counts = self._candidates(words)
+        first = np.cumsum(counts) - counts
+        skipped, left = np.zeros(len(word), np.uint64), np.flatnonzero(counts[word] <= 64)
+        for k in range(64):
+            left = left[counts[word[left]] > k]
+            if not len(left):
+                break
+            at = first[word[left]] + k
+            skipped[left] |= (~self._kept(keys[left], start[at], merged[at])).astype(np.uint64) << np.uint64(k)
+        alone = np.flatnonzero(counts[word] > 64)
+        skipped[alone] = alone
+        order = np.lexsort((skipped, word))
+        new = np.ones(len(word), bool)
+        new[1:] = (np.diff(word[order]) != 0) | (np.diff(skipped[order]) != 0)
+        like = np.empty(len(word), np.int64)
+        like[order] = np.cumsum(new) - 1
+        return order[new], like
+
+    def segment(self, words: list[str], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words, one after the other, and how many each has."""
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         symbols = self.symbols[np.frombuffer("".join(words).encode("utf-32-le"), "<u4")]
         owner = np.repeat(np.arange(len(words)), lengths)
-        keys = mix(np.fromiter((xxhash.xxh3_64_intdigest(w, self.seed) for w in words), np.uint64, len(words))
-                   + variants.astype(np.uint64))
         short = lengths[owner] <= SHORT
         parts = [self._together(symbols[short], owner[short], keys)]
         ends = np.cumsum(lengths)
@@ -166,16 +219,23 @@ class Segmenter:
             symbols[symbols >= OTHER] = self.byte_ids[np.frombuffer(b"".join(raw), np.uint8)]
         return symbols, np.bincount(owner, minlength=len(words))
 
-    def encode(self, texts: list[str], variants: np.ndarray) -> list[np.ndarray]:
-        """The ids of each text in its variant; an empty text has none."""
+    def encode(self, texts: list[str], doc_ids: np.ndarray) -> list[np.ndarray]:
+        """The sampled ids of each text; an empty text has none.
+
+        The text is part of its document's key: documents without an id differ, too."""
         units = [UNIT.findall(f" {text}") if text else [] for text in texts]
         counts = np.fromiter(map(len, units), np.int64, len(units))
         coded = pa.array([u for own in units for u in own], pa.string()).dictionary_encode()
-        key = coded.indices.to_numpy().astype(np.int64) * VARIANTS + np.repeat(variants, counts)
-        distinct, place = np.unique(key, return_inverse=True)
-        ids, lengths = self.segment(coded.dictionary.take(pa.array(distinct // VARIANTS)).to_pylist(), distinct % VARIANTS)
-        starts, ends = np.cumsum(lengths) - lengths, np.cumsum(counts)
-        return [ids[spans(starts[own], lengths[own])] for own in np.split(place, ends[:-1])] if len(texts) else []
+        word, ends = coded.indices.to_numpy().astype(np.int64), np.cumsum(counts)
+        own = np.fromiter((xxhash.xxh3_64_intdigest(t, self.seed) for t in texts), np.uint64, len(texts))
+        place = spans(np.zeros(len(texts), np.int64), counts).astype(np.uint64)
+        keys = mix(np.repeat(mix(own ^ mix(doc_ids.astype(np.uint64))), counts) + place)
+        chosen, like = self._alike(coded.dictionary.to_pylist(), word, keys)
+        parts = [self.segment(coded.dictionary.take(pa.array(word[some])).to_pylist(), keys[some])
+                 for some in np.split(chosen, range(TOGETHER, len(chosen), TOGETHER))]
+        ids, lengths = (np.concatenate(c) for c in zip(*parts))
+        starts = np.cumsum(lengths) - lengths
+        return [ids[spans(starts[own], lengths[own])] for own in np.split(like, ends[:-1])] if len(texts) else []
 
     def decode(self, ids: np.ndarray) -> str:
         """The text behind any segmentation."""
@@ -190,14 +250,13 @@ def segmenter(path: str, seed: int, skipped: float) -> Segmenter:
 def sampled_tokens(documents: DataFrame, vocabulary: str, seed: int = 0, skipped: float = SKIPPED) -> DataFrame:
     """Each document's sampled ids, checked by decoding them.
 
-    A null text is empty; a document with a null id has the first variant."""
+    A null text is empty."""
     def encode(batches):
         own = segmenter(vocabulary, seed, skipped)
         for part in slices(batches, max_bytes=8_000_000):
             texts = part.column("text").fill_null("").to_pylist()
             doc_ids = part.column("doc_id").fill_null(0).to_numpy().astype(np.uint64)
-            variants = (mix(doc_ids + np.uint64(seed)) % np.uint64(VARIANTS)).astype(np.int64)
-            ids = own.encode(texts, variants)
+            ids = own.encode(texts, doc_ids)
             decoded = [own.decode(i) for i in ids]
             lengths = np.fromiter(map(len, ids), np.int64, len(ids))
             flat = np.concatenate(ids).astype(np.int32)

@@ -153,6 +153,26 @@ def test_sampled_tokens_decode_and_match_the_library():
     assert a[6].tolist() != b[6].tolist()
 
 
+def test_each_occurrence_of_a_word_is_sampled_on_its_own():
+    own, word = Segmenter(vocabulary_path(VOCABULARY), 1), "internationalization"
+    units = [f" {word}"] * 400 + [" the"] * 400
+    texts = [" ".join([word] * 400 + ["the"] * 400)] * 2
+    first, second = own.encode(texts, np.array([1, 2]))
+    assert first.tolist() != second.tolist()
+    pieces = [own.bytes_of[i].decode() for i in first.tolist()]
+    assert len({tuple(w.split("|")) for w in "|".join(pieces).split("| ")}) > 20
+    # Occurrences that share a segmentation have the one they would get alone.
+    draw = np.random.default_rng(3).integers(0, 2**63, len(units)).astype(np.uint64)
+    chosen, like = own._alike([f" {word}", " the"], np.repeat([0, 1], 400), draw)
+    assert len(chosen) < len(units)
+
+    def segments(which):
+        ids, lengths = own.segment([units[i] for i in which], draw[which])
+        return [x.tolist() for x in np.split(ids, np.cumsum(lengths)[:-1])]
+    shared = segments(chosen)
+    assert [shared[i] for i in like] == segments(np.arange(len(units)))
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert similarity.similar_groups(none).count() == 0
