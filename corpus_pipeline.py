@@ -25,9 +25,19 @@ def drop_junk(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of documents that share 80 % of their 5-word n-grams, directly or through
-    others, the one with the smallest id stays.  Rows with a null id stay."""
-    copies = similar_groups(docs).where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    others, the one with the smallest id stays; one row of it, if it is repeated.
+
+    Rows are told apart by a number of their own, stored with them, so ids may be
+    repeated or null.  A row with a null id stays only if its whole group has none."""
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row")),
+                  new_folder(spark, "near-copies"), "rows")
+    groups = similar_groups(rows.select(F.col("number").alias("doc_id"), F.col("row.text").alias("text")))
+    members = rows.select("number", F.col("row.doc_id").alias("id")).join(
+        groups.select(F.col("doc_id").alias("number"), "component_id"), "number")
+    first = members.groupBy("component_id").agg(
+        F.min(F.struct(F.col("id").isNull().alias("none"), "id", "number")).alias("first")).select("first.number")
+    copies = rows.select("number").join(first, "number", "left_anti")
+    return rows.join(copies, "number", "left_anti").select("row.*")
 
 
 def cut_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from sluice.llm import packing, quality, sharding, similarity, topk, warc
 from sluice.llm.elias_fano import EliasFano
 from sluice.llm.language_model import fit, scored
@@ -59,6 +60,17 @@ def test_repeated_passages(documents):
         assert r.kept == " ".join(w for i, w in enumerate(own) if i not in gone)
 
 
+def test_one_row_of_repeated_documents_keeps_its_text(spark):
+    rows = [(7, text(1, 200)), (7, text(1, 200)), (8, text(1, 200)), (None, text(1, 200)), (7, text(5, 90)),
+            (None, text(6, 90)), (None, text(6, 90)), (9, ""), (9, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    left = corpus_pipeline.drop_near_copies(spark, table, "")
+    expected = [rows[0], *rows[4:6], *rows[7:]]
+    assert sorted(map(repr, map(tuple, left.collect()))) == sorted(map(repr, expected))
+    whole = corpus_pipeline.cut_passages(spark, left, "")
+    assert sorted(map(repr, map(tuple, whole.collect()))) == sorted(map(repr, expected))
+
+
 def test_quality_counts(documents):
     for r in quality.voted(quality.measured(documents)).collect():
         t, words = TEXTS[r.doc_id] or "", WORD.findall(TEXTS[r.doc_id] or "")
