@@ -11,6 +11,7 @@ from __future__ import annotations
 import numpy as np
 
 ONE = np.uint64(1)
+PACKED = 1 << 18  # values packed at once; a multiple of 8, so that each part ends with a whole byte
 
 
 class EliasFano:
@@ -27,10 +28,13 @@ class EliasFano:
         values = values.astype(np.uint64)
         n, top = len(values), int(values[-1]) if len(values) else 0
         bits = min(56, max(0, (top // max(n, 1)).bit_length() - 1))
-        planes = np.empty((n, bits), bool)
-        for bit in range(bits):
-            planes[:, bit] = (values >> np.uint64(bit)) & ONE
-        low = np.concatenate([np.packbits(planes.ravel(), bitorder="little"), np.zeros(8, np.uint8)])
+        low = []
+        for part in np.split(values, range(PACKED, n, PACKED)):
+            planes = np.empty((len(part), bits), bool)
+            for bit in range(bits):
+                planes[:, bit] = (part >> np.uint64(bit)) & ONE
+            low.append(np.packbits(planes.ravel(), bitorder="little"))
+        low = np.concatenate([*low, np.zeros(8, np.uint8)])
         upper = (values >> np.uint64(bits)).astype(np.int64)
         ones = np.zeros(-(-(n + (top >> bits) + 2) // 64) * 64, bool)
         ones[upper + np.arange(n)] = True

@@ -1,20 +1,24 @@
-"""A word-pair language model in a compact memory-mapped trie.
+"""A language model of up to three words in a compact memory-mapped trie.
 
 The first level is the vocabulary: every training word, by hash, with its count
 and the number of different words that follow it.  The second level has the
 successors of each word: a rising sequence of pointers says where a word's
 successors lie, and they are stored relative to their context, so that the whole
-level is one rising sequence in few bits.  Beside it lies each pair's discounted
-relative frequency in one byte.
-
-p(word | before) = discounted(before, word) + left(before) * p(word), where
-left(before) is what the discount took from the successors seen.  Of the single
-words, those seen once in training stand for the words never seen.
-
-Both levels are cut into files of bounded size by hash, pairs by both of their
-words, so that no frequent word fills a file.  Each file is built by one task
-from counts that were added up before the shuffle.  Scoring maps all files into
-memory and looks up whole columns of texts at once.
+level is one rising sequence in few bits.  The third level has the successors of
+each pair, stored by the pair's place in the second.  Beside each pair and triple
+lies its discounted relative frequency in one byte.
+
+p(word | context) = discounted(context, word) + left(context) * p(word | shorter
+context), where left(context) is what the discount took from the successors seen.
+The context is two words, then one, then none; a text's first word has only the
+end of a text before it.  Of the single words, those seen once in training stand
+for the words never seen.
+
+All levels are cut into files of bounded size by hash, pairs by both of their
+words, so that no frequent word fills a file; triples lie with their first two
+words.  Each file is built by one task from counts that were added up before the
+shuffle.  Scoring maps all files into memory and looks up whole columns of texts
+at once.
 """
 
 from __future__ import annotations
@@ -112,6 +116,7 @@ class Model:
     vocabulary: Vocabulary
     followers: tuple[str | None, ...]  # how many different words follow, by vocabulary file
     pairs: tuple[str | None, ...]
+    triples: tuple[str | None, ...]  # by the file of their first two words
     tokens: int
     words: int
     once: int
@@ -135,28 +140,71 @@ class Model:
             follow[asked] = mapped(self.followers[number])["follow"][ids[asked] - self.vocabulary.firsts[number]]
         return np.where(follow > 0, DISCOUNT * follow / np.maximum(counts, 1), 1.0)
 
-    def discounted(self, before: np.ndarray, ids: np.ndarray) -> np.ndarray:
-        """Discounted relative frequency of each pair of ids; 0 if it was never seen."""
-        keys, place = np.unique(np.where((before >= 0) & (ids >= 0), before << 32 | ids, -1), return_inverse=True)
-        result = np.zeros(len(keys))
-        file = np.where(keys >= 0, pair_file(keys >> 32, keys & 0xFFFFFFFF, len(self.pairs)), len(self.pairs))
-        order = np.argsort(file, kind="stable")
-        ends = np.cumsum(np.bincount(file, minlength=len(self.pairs) + 1))
-        for path, start, end in zip(self.pairs, np.concatenate([[0], ends]), ends):
+    def probabilities(self, ids: np.ndarray, counts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        """Each token's probability after the two before it."""
+        before = previous(tokens)
+        pairs = Pairs.find(self.pairs, ids[before], ids[tokens])
+        p = pairs.shares[pairs.which] + self.left(ids, counts)[before] * self.single(counts)[tokens]
+        inner = np.flatnonzero(before)  # all but the first of each text
+        rank, word = pairs.which[inner - 1], ids[tokens[inner]]
+        order = np.argsort(rank, kind="stable")
+        cuts = np.searchsorted(rank[order], pairs.bounds)
+        for path, start, end in zip(self.triples, cuts, cuts[1:]):
             if path and end > start:
                 asked = order[start:end]
-                result[asked] = Successors.of(path).discounted(keys[asked] >> 32, keys[asked] & 0xFFFFFFFF)
-        return result[place]
+                share, left = Extensions.of(path).shares(pairs.at[rank[asked]], word[asked])
+                p[inner[asked]] = share + left * p[inner[asked]]
+        return p
+
+
+@dataclass(frozen=True)
+class Pairs:
+    """The distinct pairs of a column of texts, in the order of the second level."""
+
+    bounds: np.ndarray  # where the pairs of each file start
+    at: np.ndarray  # each pair's place in its file; -1 if it was never seen
+    shares: np.ndarray  # discounted relative frequency; 0 if it was never seen
+    which: np.ndarray  # for each token, which pair it ends
+
+    @staticmethod
+    def find(paths: tuple[str | None, ...], before: np.ndarray, ids: np.ndarray) -> Pairs:
+        keys, which = np.unique(np.where((before >= 0) & (ids >= 0), before << 32 | ids, -1), return_inverse=True)
+        file = np.where(keys >= 0, pair_file(keys >> 32, keys & 0xFFFFFFFF, len(paths)), len(paths))
+        order = np.argsort(file, kind="stable")
+        keys, rank = keys[order], np.empty_like(order)
+        rank[order] = np.arange(len(order))
+        bounds = np.searchsorted(file[order], np.arange(len(paths) + 1))
+        at, shares = np.full(len(keys), -1), np.zeros(len(keys))
+        for path, start, end in zip(paths, bounds, bounds[1:]):
+            if path and end > start:
+                own = keys[start:end]
+                at[start:end], shares[start:end] = Successors.of(path).find(own >> 32, own & 0xFFFFFFFF)
+        return Pairs(bounds, at, shares, rank[which])
+
+
+def coded(shares: np.ndarray) -> np.ndarray:
+    """Shares in one byte each, never above the true share."""
+    return np.minimum(np.ceil(-np.log10(shares) * STEPS), 255).astype(np.uint8)
+
+
+def decoded(codes: np.ndarray) -> np.ndarray:
+    return 10.0 ** (-codes.astype(float) / STEPS)
+
+
+def packed_sequence(values: np.ndarray) -> dict[str, np.ndarray]:
+    own = EliasFano.build(values)
+    return {"bits": np.array([own.bits], "<i8")} | dict(zip(("low", "high", "zeros"), own.arrays))
+
+
+def sequence(arrays: dict[str, np.ndarray], name: str) -> EliasFano:
+    return EliasFano(int(arrays[f"{name}_bits"][0]), *(arrays[f"{name}_{k}"] for k in ("low", "high", "zeros")))
 
 
 class Successors:
     """One file of the second level."""
 
     def __init__(self, arrays: dict[str, np.ndarray]):
-        def sequence(name: str) -> EliasFano:
-            return EliasFano(int(arrays[f"{name}_bits"][0]), *(arrays[f"{name}_{k}"] for k in ("low", "high", "zeros")))
-
-        self.contexts, self.followers = sequence("context"), sequence("follower")
+        self.contexts, self.followers = sequence(arrays, "context"), sequence(arrays, "follower")
         self.shifts, self.codes = arrays["shifts"], arrays["codes"]
 
     @staticmethod
@@ -174,20 +222,91 @@ class Successors:
         counts = np.diff(np.concatenate([starts, [len(ids)]]))
         arrays = {}
         for name, values in (("context", before[starts]), ("follower", ids + np.repeat(shifts, counts))):
-            coded = EliasFano.build(values)
-            arrays[f"{name}_bits"] = np.array([coded.bits], "<i8")
-            arrays.update(zip((f"{name}_low", f"{name}_high", f"{name}_zeros"), coded.arrays))
-        codes = np.minimum(np.ceil(-np.log10(shares) * STEPS), 255).astype(np.uint8)  # never above the true share
-        return arrays | {"shifts": np.concatenate([shifts, [shifts[-1] + last[-1] + 1]]).astype("<i8"), "codes": codes}
-
-    def discounted(self, before: np.ndarray, ids: np.ndarray) -> np.ndarray:
-        """The same for pairs of this file, sorted by their first word."""
+            arrays |= {f"{name}_{k}": a for k, a in packed_sequence(values).items()}
+        return arrays | {"shifts": np.concatenate([shifts, [shifts[-1] + last[-1] + 1]]).astype("<i8"),
+                         "codes": coded(shares)}
+
+    def find(self, before: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Place and discounted relative frequency of pairs, sorted by their first word."""
         first = np.flatnonzero(np.concatenate([[True], before[1:] != before[:-1]]))
         context = np.repeat(self.contexts.find(before[first]), np.diff(np.concatenate([first, [len(before)]])))
         value = self.shifts[context] + ids
         inside = (context >= 0) & (value < self.shifts[context + 1])
         at = self.followers.find(np.where(inside, value, -1))
-        return np.where(at >= 0, 10.0 ** (-self.codes[at].astype(float) / STEPS), 0.0)
+        return at, np.where(at >= 0, decoded(self.codes[at]), 0.0)
+
+
+class Extensions:
+    """One file of the third level: the words after the pairs of one file of the second."""
+
+    def __init__(self, arrays: dict[str, np.ndarray]):
+        self.words, self.followers = int(arrays["words"][0]), sequence(arrays, "follower")
+        self.contexts, self.lefts, self.codes = sequence(arrays, "context"), arrays["lefts"], arrays["codes"]
+
+    @staticmethod
+    @cache
+    def of(path: str) -> Extensions:
+        return Extensions(mapped(path))
+
+    @staticmethod
+    def build(keys: np.ndarray, counts: np.ndarray, words: int) -> dict[str, np.ndarray]:
+        """``keys`` rise: the pair's place times the number of ``words``, plus the word's id."""
+        pair = keys // words
+        starts = np.flatnonzero(np.concatenate([[True], pair[1:] != pair[:-1]]))
+        follow, total = np.diff(np.append(starts, len(keys))), np.add.reduceat(counts, starts)
+        arrays = {"words": np.array([words], "<i8"), "lefts": coded(DISCOUNT * follow / total),
+                  "codes": coded((counts - DISCOUNT) / np.repeat(total, follow))}
+        for name, values in (("context", pair[starts]), ("follower", keys)):
+            arrays |= {f"{name}_{k}": a for k, a in packed_sequence(values).items()}
+        return arrays
+
+    def shares(self, pairs: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Discounted relative frequency of each word after its pair, and what the
+        pair's seen successors leave.  ``pairs`` rise, apart from those never seen."""
+        first = np.flatnonzero(np.concatenate([[True], pairs[1:] != pairs[:-1]]))
+        context = np.repeat(self.contexts.find(pairs[first]), np.diff(np.append(first, len(pairs))))
+        at = self.followers.find(np.where((context >= 0) & (ids >= 0), pairs * self.words + ids, -1))
+        return (np.where(at >= 0, decoded(self.codes[at]), 0.0),
+                np.where(context >= 0, decoded(self.lefts[context]), 1.0))
+
+
+def in_planes(values: np.ndarray) -> bytes:
+    """The first bytes of all values, then all second bytes, and so on: small
+    numbers then shrink to almost nothing when the shuffle is compressed."""
+    return values.view("u1").reshape(len(values), values.itemsize).T.tobytes()
+
+
+def from_planes(data: bytes, kind: str) -> np.ndarray:
+    return np.frombuffer(data, "u1").reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+
+
+COUNTS = "file int, keys binary, counts binary"
+
+
+def counted(keys: np.ndarray, counts: np.ndarray, cuts: np.ndarray) -> pa.RecordBatch:
+    """One row for each file: its keys, which rise, and their counts."""
+    return pa.RecordBatch.from_arrays(
+        [pa.array(range(len(cuts) + 1), pa.int32()),
+         pa.array([in_planes(np.diff(k, prepend=0)) for k in np.split(keys, cuts)], pa.binary()),
+         pa.array([in_planes(n.astype("<u4")) for n in np.split(counts, cuts)], pa.binary())], ["file", "keys", "counts"])
+
+
+def added_up(batches):
+    """For each file of a task, all keys in order and their summed counts."""
+    held = defaultdict(list)
+    for batch in batches:
+        for file, keys, counts in zip(*(c.to_pylist() for c in batch.columns)):
+            if keys:
+                held[file].append((keys, counts))
+    while held:
+        file, pieces = held.popitem()
+        keys = np.concatenate([np.cumsum(from_planes(k, "<i8")) for k, _ in pieces])
+        counts = np.concatenate([from_planes(n, "<u4") for _, n in pieces])
+        del pieces
+        order = np.argsort(keys)
+        keys, counts = keys[order], counts[order].astype(np.int64)
+        starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+        yield file, keys[starts], np.add.reduceat(counts, starts)
 
 
 def token_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -252,25 +371,10 @@ def fit(documents: DataFrame) -> Model:
             key, n = np.unique(ids[previous(tokens)] << 32 | ids[tokens], return_counts=True)
             file = pair_file(key >> 32, key & 0xFFFFFFFF, files)
             order = np.argsort(file, kind="stable")
-            cuts = np.cumsum(np.bincount(file, minlength=files))[:-1]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(range(files), pa.int32()), pa.array([k.tobytes() for k in np.split(key[order], cuts)]),
-                 pa.array([k.astype("<u4").tobytes() for k in np.split(n[order], cuts)])], ["file", "keys", "counts"])
+            yield counted(key[order], n[order], np.cumsum(np.bincount(file, minlength=files))[:-1])
 
     def write(batches):
-        held = defaultdict(list)
-        for batch in batches:
-            for file, keys, counts in zip(*(c.to_pylist() for c in batch.columns)):
-                held[file].append((np.frombuffer(keys, "<i8"), np.frombuffer(counts, "<u4")))
-        while held:
-            file, pieces = held.popitem()
-            keys, counts = (np.concatenate(c) for c in zip(*pieces))
-            if not len(keys):
-                continue
-            order = np.argsort(keys)
-            keys, counts = keys[order], counts[order].astype(np.int64)
-            starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-            keys, counts = keys[starts], np.add.reduceat(counts, starts)
+        for file, keys, counts in added_up(batches):
             before, ids = keys >> 32, keys & 0xFFFFFFFF
             contexts, place, follow = np.unique(before, return_inverse=True, return_counts=True)
             path = write_arrays(f"{folder}/pairs", Successors.build(
@@ -279,12 +383,37 @@ def fit(documents: DataFrame) -> Model:
                 [pa.array([file] * len(contexts), pa.int32()), pa.array([path] * len(contexts)),
                  pa.array(contexts), pa.array(follow)], ["file", "path", "id", "follow"])
 
-    built = stored(documents.select("text").mapInArrow(count, "file int, keys binary, counts binary")
-                   .repartition(files, "file").mapInArrow(write, "file int, path string, id long, follow long"),
+    built = stored(documents.select("text").mapInArrow(count, COUNTS)
+                   .repartitionById(files, "file").mapInArrow(write, "file int, path string, id long, follow long"),
                    folder, "pair-files")
     paths = {r["file"]: r["path"] for r in built.select("file", "path").distinct().collect()}
-    return Model(vocabulary, follower_files(built, vocabulary, folder), tuple(paths.get(i) for i in range(files)),
-                 tokens, size, once)
+    pairs = tuple(paths.get(i) for i in range(files))
+    return Model(vocabulary, follower_files(built, vocabulary, folder), pairs,
+                 triple_files(documents, vocabulary, pairs, size, folder), tokens, size, once)
+
+
+def triple_files(documents: DataFrame, vocabulary: Vocabulary, pairs: tuple[str | None, ...], words: int,
+                 folder: str) -> tuple[str | None, ...]:
+    """The third level: for each file of pairs, one with the words that follow them."""
+    def count(batches):
+        for part in slices(batches):
+            hashes, tokens, _ = token_codes(part.column("text"))
+            ids, before = vocabulary.lookup(hashes)[0], previous(tokens)
+            found = Pairs.find(pairs, ids[before], ids[tokens])
+            inner = np.flatnonzero(before)  # all but the first of each text
+            key, n = np.unique(found.which[inner - 1] << 32 | ids[tokens[inner]], return_counts=True)
+            cuts = np.searchsorted(key >> 32, found.bounds[1:-1])
+            yield counted(found.at[key >> 32] * words + (key & 0xFFFFFFFF), n, cuts)
+
+    def write(batches):
+        for file, keys, counts in added_up(batches):
+            path = write_arrays(f"{folder}/triples", Extensions.build(keys, counts, words))
+            yield pa.RecordBatch.from_pylist([{"file": file, "path": path}], pa.schema({"file": pa.int32(), "path": pa.string()}))
+
+    files = stored(documents.select("text").mapInArrow(count, COUNTS).repartitionById(len(pairs), "file")
+                   .mapInArrow(write, "file int, path string"), folder, "triple-files").collect()
+    paths = {r["file"]: r["path"] for r in files}
+    return tuple(paths.get(i) for i in range(len(pairs)))
 
 
 def previous(tokens: np.ndarray) -> np.ndarray:
@@ -335,9 +464,7 @@ def scored(documents: DataFrame, model: Model) -> DataFrame:
         for part in slices(batches):
             hashes, tokens, ends = token_codes(part.column("text"))
             ids, counts = model.vocabulary.lookup(hashes)
-            before = previous(tokens)
-            p = (model.discounted(ids[before], ids[tokens])
-                 + model.left(ids, counts)[before] * model.single(counts)[tokens])
+            p = model.probabilities(ids, counts, tokens)
             known, base = counts > 0, np.log10(model.base(counts))
             starts = np.concatenate([[0], ends[:-1] + 1])
             sums = [np.add.reduceat(x, starts) for x in (known[tokens].astype(np.int64), base[tokens], np.log10(p))]

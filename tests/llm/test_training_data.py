@@ -3,6 +3,7 @@ with nulls, empty texts, repeated rows, ties and clashing column names."""
 
 import hashlib
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -165,6 +166,34 @@ def test_sampled_tokens_decode_and_match_the_library():
     assert a[6].tolist() != b[6].tolist()
 
 
+def test_language_model_uses_two_words_of_context(spark):
+    lines = ["a x b", "c x d"] * 20 + ["a x b e", "", None, "b a"]
+    asked = ["a x b", "a x d", "c x d", "c x b", "zz x b", "a", ""]
+    model = fit(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string").repartition(3))
+    got = {r.doc_id: r.score for r in scored(spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string"), model).collect()}
+    texts = [["</s>", *(t or "").split(), "</s>"] for t in lines]
+    pairs = Counter(p for t in texts for p in zip(t, t[1:]))
+    triples = Counter(p for t in texts for p in zip(t, t[1:], t[2:]))
+    single = Counter(w for t in texts for w in t[1:])
+    unseen = (sum(n == 1 for n in single.values()) + 1) / (single.total() + 2)
+
+    def p(context, word):
+        if not context:
+            return (1 - unseen) * single[word] / single.total() if word in single else unseen
+        seen = {g[-1]: n for g, n in (pairs, triples)[len(context) - 1].items() if g[:-1] == context}
+        if not seen:
+            return p(context[1:], word)
+        # A word's successors are counted against all of its occurrences.
+        total = single[context[0]] if len(context) == 1 else sum(seen.values())
+        return max(seen.get(word, 0) - 0.75, 0) / total + 0.75 * len(seen) / total * p(context[1:], word)
+
+    for i, t in enumerate(asked):
+        words = ["</s>", *t.split(), "</s>"]
+        expected = sum(np.log10(p(tuple(words[max(0, k - 2):k]), words[k])) for k in range(1, len(words)))
+        assert expected - 0.04 * len(words) <= got[i] <= expected + 1e-9  # frequencies are rounded down
+    assert got[0] > got[1] + 0.5 and got[2] > got[3] + 0.5
+
+
 def test_each_occurrence_of_a_word_is_sampled_on_its_own():
     own, word = Segmenter(vocabulary_path(VOCABULARY), 1), "internationalization"
     units = [f" {word}"] * 400 + [" the"] * 400
