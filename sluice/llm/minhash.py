@@ -12,8 +12,9 @@ estimate comes near the threshold are compared on their full sets.
 Only groups are asked for, so sets that are connected already need no further
 comparison.  Every band's sets are first compared with their centre, the set that
 shares most bands with most others; after that, only with sets of other groups.
-Documents with equal sets count as one, so copies cost nothing, and a thousand
-near copies of one text cost about a thousand comparisons.
+Where a band is crowded, say by a thousand texts that all differ a little too much
+from one original, two of them must also share one of their rare n-grams.
+Documents with equal sets count as one, so copies cost nothing.
 
 At 85 % similarity, two sets share no band once in 3.7 million cases.
 """
@@ -25,13 +26,13 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sluice.llm.similarity import distinct_sets, full_sets, lists
+from sluice.llm.linking import (Comparison, centre_pairs, crossing_pairs, distinct_sets, first_shared, group_ids,
+                                grouped, linking, lists, set_source, sets_again, with_components)
 from sluice.llm.storage import new_folder, stored
 from sluice.llm.words import mix, slices
-from sluice.operators.graph import connected_components
 from sluice.sources.tables import read_table
 
 BANDS = 32
@@ -42,6 +43,8 @@ PLANE = MINIMA // 64
 SLICE_BYTES = 4_000_000
 # An estimate may lie so many standard deviations below the threshold.
 DEVIATIONS = 5
+# A band with more sets than this is a crowd.
+CROWD = 32
 
 SIGNED = "doc_id long, text_key long, set_id long, n long, signature array<long>, bands array<long>"
 
@@ -106,31 +109,17 @@ def least_estimate(percent: int) -> float:
     return percent / 100 - DEVIATIONS * math.sqrt(equal * (1 - equal) / MINIMA) / 0.75
 
 
-def linking(common: Column, a: Column, b: Column, percent: int) -> Column:
-    """Whether ``common`` n-grams make sets of ``a`` and ``b`` n-grams similar enough."""
-    return 100 * common >= percent * (a + b - common)
+def rare_first(grams: DataFrame, percent: int) -> DataFrame:
+    """(gram, set_id, n, at) for the first n-grams of each set that others have, too.
 
-
-def confirmed(pairs: DataFrame, sets: DataFrame, documents: DataFrame, words: int, percent: int, folder: str,
-              name: str) -> DataFrame:
-    """Those of the distinct pairs (a, b) whose full sets are similar enough.  Only
-    one text of each set that is still in question is read again."""
-    asked = stored(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-                   .join(sets.select("set_id", "source"), "set_id").select("source.*"), folder, f"{name}-asked")
-    own = documents.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-    texts = own.join(asked, own.doc_id.eqNullSafe(asked.doc_id) & (own.text_key == asked.text_key), "left_semi")
-    grams = stored(full_sets(texts, words).dropDuplicates(["set_id"]), folder, f"{name}-grams")
-    a, b = (grams.select(F.col("set_id").alias(s), F.col("grams").alias(f"g_{s}")) for s in "ab")
-    both = pairs.join(a, "a").join(b, "b")
-    common = F.size(F.array_intersect("g_a", "g_b"))
-    return both.where(linking(common, F.size("g_a"), F.size("g_b"), percent)).select("a", "b")
-
-
-def grouped(links: DataFrame) -> DataFrame:
-    """(set_id, component) for every linked set."""
-    edges = links.select(F.col("a").alias("node"), F.col("b").alias("token")).unionByName(
-        links.select(F.col("b").alias("node"), F.col("b").alias("token")))
-    return connected_components(edges.select("node"), edges).withColumnRenamed("node", "set_id")
+    ``at`` is an n-gram's place in its set, in order of how many sets have it.  Linked
+    sets share one of the n-grams listed here."""
+    listed = grams.select("set_id", F.size("grams").alias("n"), F.explode("grams").alias("gram"))
+    common = listed.groupBy("gram").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
+    own = Window.partitionBy("set_id")
+    place = F.col("n") - F.count(F.lit(1)).over(own) + F.row_number().over(own.orderBy("sets", "gram")) - 1
+    return (listed.join(common, "gram").withColumn("at", place).drop("sets")
+            .where(100 * (F.col("n") - F.col("at")) >= percent * F.col("n")))
 
 
 def linked_sets(sets: DataFrame, documents: DataFrame, words: int, percent: int, folder: str) -> DataFrame:
@@ -139,31 +128,28 @@ def linked_sets(sets: DataFrame, documents: DataFrame, words: int, percent: int,
     common = bands.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     shared = stored(bands.join(common, "band"), folder, "shared")
     reach = shared.groupBy("set_id").agg(F.sum("size").alias("reach"))
-    members = stored(shared.select("band", "set_id").join(
-        reach.join(sets.select("set_id", "n", "signature"), "set_id"), "set_id"), folder, "members")
+    described = reach.join(sets.select("set_id", "n", "signature"), "set_id")
+    members = stored(shared.join(described, "set_id"), folder, "members")
 
     def near(x: str, y: str) -> Column:
         return (linking(F.least(f"{x}.n", f"{y}.n"), F.col(f"{x}.n"), F.col(f"{y}.n"), percent)
                 & (estimated_similarity(F.col(f"{x}.signature"), F.col(f"{y}.signature")) >= least_estimate(percent)))
 
-    def distinct_pairs(pairs: DataFrame, name: str) -> DataFrame:
-        return stored(pairs.select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b"))
-                      .distinct(), folder, name)
-
-    centre = members.groupBy("band").agg(F.max(F.struct("reach", "set_id", "n", "signature")).alias("y"))
-    first = distinct_pairs(members.alias("x").join(centre, "band").where(F.col("x.set_id") != F.col("y.set_id"))
-                           .where(near("x", "y")), "first-pairs")
-    links = stored(confirmed(first, sets, documents, words, percent, folder, "first"), folder, "first-links")
-    own = members.join(grouped(links), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    apart = (own.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low != high").select("band"))
-    own = stored(own.join(apart, "band"), folder, "apart")
-    other = distinct_pairs(
-        own.alias("x").join(own.alias("y"), (F.col("x.band") == F.col("y.band"))
-                            & (F.col("x.component") < F.col("y.component")) & near("x", "y")), "other-pairs")
-    other = other.join(first, ["a", "b"], "left_anti")
-    more = stored(confirmed(stored(other, folder, "new-pairs"), sets, documents, words, percent, folder, "more"),
-                  folder, "more-links")
+    compared = Comparison(sets, documents, words, percent, folder)
+
+    links = compared(centre_pairs(members, "band", F.struct("reach", "set_id", "n", "signature"), near), "centre")
+    own = with_components(members, links)
+    few = F.col("size") <= CROWD
+    links = stored(links.unionByName(compared(
+        crossing_pairs(own.where(few), "band", near, folder, "few"), "others")), folder, "links")
+
+    # In a crowd, two sets must also share one of their rare n-grams.
+    crowd = with_components(members.where(~few), links)
+    groups = crowd.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    left = stored(crowd.join(groups.where("low != high"), "band").select("set_id").distinct(), folder, "left")
+    grams = rare_first(sets_again(left, sets, documents, words, folder, "crowd"), percent)
+    rare = with_components(grams.join(sets.select("set_id", "signature"), "set_id"), links)
+    more = compared(crossing_pairs(rare, "gram", lambda x, y: first_shared(x, y, percent) & near(x, y), folder, "rare"), "crowded")
     return grouped(links.unionByName(more))
 
 
@@ -178,20 +164,12 @@ def near_copies(documents: DataFrame, words: int = 5, percent: int = 80) -> Data
     a null id never names a group unless all of its ids are null."""
     folder = new_folder(documents.sparkSession, "near-copies")
     signed = stored(signed_sets(documents, words), folder, "documents")
-    source = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "text_key")).alias("source")
     # Equal sets have equal signatures, so only one is kept.
     sets = stored(signed.where("n > 0").groupBy("set_id").agg(
-        source, F.first("n").alias("n"), F.first("signature").alias("signature"), F.first("bands").alias("bands")),
+        set_source(), F.first("n").alias("n"), F.first("signature").alias("signature"), F.first("bands").alias("bands")),
         folder, "sets")
-    groups = linked_sets(sets, documents, words, percent, folder)
-    named = sets.select("set_id", F.col("source.doc_id").alias("first_id")).join(groups, "set_id", "left").withColumn(
-        "component", F.coalesce("component", "set_id"))
-    smallest = named.groupBy("component").agg(F.min("first_id").alias("smallest"))
-    by_set = named.join(smallest, "component").select("set_id", "smallest")
-    component = F.when(F.col("n") > 0, F.col("smallest")).otherwise(F.col("doc_id"))
-    return (signed.select("doc_id", "set_id", "n").join(by_set, "set_id", "left")
-            .select("doc_id", F.col("n").alias("n_shingles"), component.alias("component_id"))
-            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    found = group_ids(signed, sets, linked_sets(sets, documents, words, percent, folder))
+    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
