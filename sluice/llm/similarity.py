@@ -3,231 +3,149 @@
 Two documents are linked when the Jaccard similarity of their sets of word
 n-grams reaches a threshold.  Sets are put into one global order, rare n-grams
 first.  Linked sets then share an n-gram within a short prefix, so only prefixes
-are joined.  Candidates must pass filters on their sizes, on where the shared
+are joined.  Candidates must pass filters on their sizes, on where the first shared
 n-gram lies in both sets, and on how the rest of both sets falls into hash
 ranges.  What remains is compared in full, once for each pair.
 
-Only groups are asked for, so a pair whose sets are already connected need not
-be compared.  In each round, every n-gram proposes links only between the
-largest group among its sets and the sets outside it, one member standing for
-the group.  When few pairs between groups are left, or a round has hardly lowered
-their number, all of them are compared, which makes the groups exact.  A thousand near copies thus cost about a thousand
-comparisons, not half a million.  Documents with equal sets count as one.
+How rare an n-gram is need only be estimated, as long as all sets agree.  The
+frequencies of its words say how often it should occur by chance, whatever the
+size of the corpus; a sketch of n-gram counts tells those that occur far more often,
+such as the n-grams of a common notice.
+
+Every n-gram's sets are first compared with their centre, the one with the fewest
+rarer n-grams, and then only with sets of other groups.  A thousand near copies
+thus cost about a thousand comparisons, not half a million.  Documents with equal
+sets count as one.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.llm.linking import (SLICE_BYTES, Comparison, centre_pairs, crossing_pairs, distinct_sets, first_shared,
+                                group_ids, grouped, linking, lists, ngram_sets, set_source, with_components)
 from sluice.llm.storage import new_folder, stored
-from sluice.llm.words import hash_words, mix, run_hashes, run_starts, slices, split_words
-from sluice.operators.graph import connected_components
+from sluice.llm.words import slices
 from sluice.sources.tables import read_table
 
-# The frequency sketch: 2**24 counters of one byte in so many parts, whatever the corpus.
+# The frequency sketch: 2**24 counters in so many parts, half for words and half for n-grams.
 BITS = 24
 PARTS = 64
+HALF = 1 << BITS - 1
 RANGES = 64
-# Texts handled at once, in bytes.
-SLICE_BYTES = 6_000_000
-# So many ids are sent to every executor at most (some 50 MB); more are joined by a shuffle.
-SENT_IDS = 1_000_000
 
-SETS = "doc_id long, set_id long, n int, ranges array<int>, prefix array<long>"
+SETS = "doc_id long, text_key long, set_id long, n long, ranges array<int>, prefix array<long>"
 
 
-def ngram_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every n-gram of every text and the text it belongs to, with
-    repeats.  A text with fewer words has one n-gram, its whole sequence."""
-    hashes, bounds = words_of(texts)
-    found, owner = [], []
-    sizes = np.diff(bounds)
-    for length in range(1, words + 1):
-        starts = run_starts(bounds, length)
-        text = np.searchsorted(bounds, starts, "right") - 1
-        if length < words:
-            whole = sizes[text] == length
-            starts, text = starts[whole], text[whole]
-        if len(starts):
-            found.append(run_hashes(hashes, length)[starts])
-            owner.append(text)
-    if not found:
-        return np.empty(0, np.uint64), np.empty(0, np.int64)
-    return np.concatenate(found), np.concatenate(owner)
+def counters(hashes: np.ndarray, half: int) -> np.ndarray:
+    """The counter of each word (half 0) or n-gram (half 1)."""
+    return (hashes >> np.uint64(65 - BITS)).astype(np.int32) + half * HALF
 
 
-def words_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    words, bounds = split_words(texts, lower=True)
-    return hash_words(words), bounds
+class Rarity:
+    """Estimates how often an n-gram occurs, in eighths of a power of two."""
 
+    def __init__(self, counts: np.ndarray):
+        words, grams = counts[:HALF].astype(np.float32), counts[HALF:]
+        self.share = np.log2((words + 0.5) / (words.sum() + 1)).astype(np.float16)
+        self.total = float(np.log2(words.sum() + 1))
+        # What a counter holds beyond twice its fair part is one frequent n-gram's.
+        beyond = np.maximum(grams - 2 * grams.mean(), 0)
+        self.frequent = np.minimum(8 * np.log2(beyond + 1), 255).astype(np.uint8)
 
-def counter(hashes: np.ndarray) -> np.ndarray:
-    """The counter of each n-gram."""
-    return (hashes >> np.uint64(64 - BITS)).astype(np.int32)
+    def __call__(self, grams: np.ndarray, words: np.ndarray, first: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        shares = np.concatenate([[0], np.cumsum(np.round(16 * self.share[counters(words, 0)].astype(np.float64)))])
+        # Sums of whole numbers: the same for an n-gram wherever it stands.
+        chance = (shares[first + lengths] - shares[first]) / 2 + np.round(8 * self.total)
+        return np.maximum(np.clip(np.floor(chance), 0, 255).astype(np.uint8), self.frequent[counters(grams, 0)])
 
 
 def frequency_sketch(documents: DataFrame, words: int) -> np.ndarray:
-    """How often n-grams of each hash range occur in all documents, as eight
-    times the binary logarithm.
+    """How often words and n-grams of each hash range occur in all documents.
 
-    A fixed number of counters, so it is small whatever the corpus.  It only
-    decides the order of n-grams: where a frequent and a rare one share a
-    counter, some more candidates are compared."""
+    A fixed number of counters, so it is small whatever the corpus.  It only decides
+    the order of n-grams: with a worse order, some more candidates are compared."""
     width = (1 << BITS) // PARTS
 
     def count(batches):
-        total = np.zeros(1 << BITS, np.uint8)
+        total = np.zeros(1 << BITS, np.uint32)
         for part in slices(batches, max_bytes=SLICE_BYTES):
-            own, n = np.unique(counter(ngram_sets(part.column("text"), words)[0]), return_counts=True)
-            total[own] = np.minimum(total[own] + n, 255)
-        for i in range(PARTS):
-            yield pa.RecordBatch.from_pydict(
-                {"part": pa.array([i], pa.int32()), "counts": pa.array([total[i * width:(i + 1) * width].tobytes()])})
+            grams, _, hashes, *_ = ngram_sets(part.column("text"), words)
+            for half, found in enumerate((hashes, grams)):
+                own, n = np.unique(counters(found, half), return_counts=True)
+                total[own] += n.astype(np.uint32)
+        used = np.flatnonzero(total)
+        for part in np.unique(used // width).tolist():
+            own = used[used // width == part]
+            yield pa.RecordBatch.from_pydict({
+                "part": pa.array([part], pa.int32()), "places": pa.array([(own - part * width).astype(np.int32).tobytes()]),
+                "counts": pa.array([np.minimum(total[own], 65535).astype(np.uint16).tobytes()])})
 
     def add(batches):
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            for part, counts in zip(batch.column("part").to_pylist(), batch.column("counts")):
+            for part, places, counts in zip(*(batch.column(c).to_pylist() for c in ("part", "places", "counts"))):
                 own = sums.setdefault(part, np.zeros(width, np.int64))
-                own += np.frombuffer(counts.as_buffer(), np.uint8)
+                own[np.frombuffer(places, np.int32)] += np.frombuffer(counts, np.uint16)
         for part, own in sums.items():
             level = np.minimum(8 * np.log2(own + 1), 255).astype(np.uint8)
             yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "counts": pa.array([level.tobytes()])})
 
-    schema = "part int, counts binary"
-    rows = (documents.select("text").mapInArrow(count, schema).repartition(PARTS, "part").mapInArrow(add, schema)
-            .collect())
+    rows = (documents.select("text").mapInArrow(count, "part int, places binary, counts binary").repartition(PARTS, "part")
+            .mapInArrow(add, "part int, counts binary").collect())
     sketch = np.zeros(1 << BITS, np.uint8)
     for r in rows:
         sketch[r["part"] * width:(r["part"] + 1) * width] = np.frombuffer(r["counts"], np.uint8)
     return sketch
 
 
-def distinct_sets(texts: pa.Array, words: int, counts: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
-    """Every text's set: its n-grams (rare ones first if ``counts`` has their
-    frequencies), the text each belongs to, the set sizes and identities."""
-    hashes, owner = ngram_sets(texts, words)
-    keys = hashes
-    if counts is not None:
-        keys = (counts[counter(hashes)].astype(np.uint64) << np.uint64(56)) | (hashes >> np.uint64(8))
-    order = np.argsort(keys)
-    # Small integers are put in order without comparing them.
-    order = order[np.argsort(owner[order].astype(np.min_scalar_type(len(texts))), kind="stable")]
-    hashes, owner = hashes[order], owner[order]
-    first = np.ones(len(hashes), bool)
-    first[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
-    hashes, owner = hashes[first], owner[first]
-    n = np.bincount(owner, minlength=len(texts))
-    ends = np.cumsum(n)
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(hashes ^ np.uint64(0x5E75)), dtype=np.uint64)])
-    return hashes, owner, n, mix(sums[ends] - sums[ends - n] + n.astype(np.uint64)).view(np.int64)
-
-
-def lists(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    """``values`` as one list for each length."""
-    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)), pa.array(values))
-
-
 def prefix_sets(documents: DataFrame, words: int, percent: int, sketch) -> DataFrame:
     """One row for each document: the identity and size of its set, how many of
     its n-grams fall into each hash range, and its prefix, rare n-grams first."""
     def describe(batches):
-        counts = sketch.value
+        rarity = Rarity(np.exp2(sketch.value.astype(np.float32) / 8) - 1)
         for part in slices(batches, max_bytes=SLICE_BYTES):
-            hashes, owner, n, identity = distinct_sets(part.column("text"), words, counts)
+            hashes, owner, n, identity = distinct_sets(part.column("text"), words, rarity)
             size = part.num_rows * RANGES
             ranges = np.bincount(owner * RANGES + (hashes & np.uint64(RANGES - 1)).astype(np.int64), minlength=size)
             lengths = np.where(n > 0, n - (n * percent + 99) // 100 + 1, 0)
             at = np.arange(len(hashes)) - (np.cumsum(n) - n)[owner]
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(identity), pa.array(n.astype(np.int32)),
+                [part.column("doc_id"), part.column("text_key"), pa.array(identity), pa.array(n.astype(np.int64)),
                  lists(ranges.astype(np.int32), np.full(part.num_rows, RANGES)),
                  lists(hashes[at < lengths[owner]].view(np.int64), lengths)],
-                ["doc_id", "set_id", "n", "ranges", "prefix"])
-    return documents.select("doc_id", "text").mapInArrow(describe, SETS)
+                ["doc_id", "text_key", "set_id", "n", "ranges", "prefix"])
+    return documents.select("doc_id", "text", F.xxhash64("text").alias("text_key")).mapInArrow(describe, SETS)
 
 
-def full_sets(documents: DataFrame, words: int) -> DataFrame:
-    """(set_id, grams): the whole set of each document."""
-    def collect(batches):
-        for part in slices(batches, max_bytes=SLICE_BYTES):
-            hashes, _, n, identity = distinct_sets(part.column("text"), words)
-            yield pa.RecordBatch.from_arrays([pa.array(identity), lists(hashes.view(np.int64), n)], ["set_id", "grams"])
-    return documents.select("text").mapInArrow(collect, "set_id long, grams array<long>")
-
-
-def enough(common, a: str, b: str, percent: int):
-    """Whether ``common`` shared n-grams would link sets of sizes ``a`` and ``b``."""
-    return 100 * common >= percent * (F.col(a) + F.col(b) - common)
-
-
-def verified(pairs: DataFrame, sets: DataFrame, documents: DataFrame, words: int, percent: int,
-             folder: str, turn: int) -> DataFrame:
-    """The pairs (a, b) that are linked.  Hash ranges bound what two sets can
-    have in common; pairs that pass are compared in full, and only their texts
-    are read again."""
-    def side(name: str) -> DataFrame:
-        return sets.select(F.col("set_id").alias(name), F.col("n").alias(f"n_{name}"),
-                           F.col("ranges").alias(f"r_{name}"), F.col("first_id").alias(f"d_{name}"))
-
-    bound = F.aggregate(F.zip_with("r_a", "r_b", lambda x, y: F.least(x, y)), F.lit(0), lambda s, x: s + x)
-    close = stored(pairs.join(side("a"), "a").join(side("b"), "b").where(enough(bound, "n_a", "n_b", percent))
-                   .select("a", "b", "n_a", "n_b", "d_a", "d_b"), folder, f"close-{turn}")
-    ids = stored(close.select(F.explode(F.array("d_a", "d_b")).alias("doc_id")).distinct(), folder, f"ids-{turn}")
-    texts = documents.select("doc_id", "text").join(
-        F.broadcast(ids) if ids.count() <= SENT_IDS else ids, "doc_id", "left_semi")
-    grams = stored(full_sets(texts, words), folder, f"grams-{turn}")
-    common = F.size(F.array_intersect("g_a", "g_b"))
-    return (close.select("a", "b", "n_a", "n_b")
-            .join(grams.select(F.col("set_id").alias("a"), F.col("grams").alias("g_a")), "a")
-            .join(grams.select(F.col("set_id").alias("b"), F.col("grams").alias("g_b")), "b")
-            .where(enough(common, "n_a", "n_b", percent)).select("a", "b").distinct())
-
-
-def linked_sets(shared: DataFrame, sets: DataFrame, documents: DataFrame, words: int, percent: int,
+def linked_sets(described: DataFrame, sets: DataFrame, documents: DataFrame, words: int, percent: int,
                 folder: str) -> DataFrame:
-    """(node, component) for every set that shares a prefix n-gram with another.
-
-    ``shared`` has a row (gram, set_id, n, at) for each such n-gram and set."""
-    nodes = stored(shared.select(F.col("set_id").alias("node")).distinct(), folder, "nodes")
-    labels, links, rows = nodes.withColumn("component", F.col("node")), None, shared.count()
-    turn, before = 0, None
-    while True:
-        own = shared.join(labels.withColumnRenamed("node", "set_id"), "set_id")
-        member = F.max(F.struct(F.xxhash64("set_id", F.lit(turn)).alias("draw"), "set_id", "n", "at")).alias("member")
-        groups = own.groupBy("gram", "component").agg(F.count(F.lit(1)).alias("size"), member)
-        largest = stored(groups.groupBy("gram").agg(
-            F.max(F.struct("size", "component", "member")).alias("largest"), F.sum("size").alias("all"),
-            F.count(F.lit(1)).alias("groups")).where("groups > 1"), folder, f"largest-{turn}")
-        left = largest.agg(F.sum((F.col("all") - F.col("largest.size")) * F.col("all"))).first()[0] or 0
-        last = left <= 4 * rows or (before is not None and left > 0.9 * before)
-        outside = own.join(largest, "gram").where(F.col("component") != F.col("largest.component"))
-        x = [F.col("set_id").alias("x"), F.col("n").alias("nx"), F.col("at").alias("ax")]
-        if last:
-            others = own.select("gram", F.col("set_id").alias("y"), F.col("n").alias("ny"), F.col("at").alias("ay"),
-                                F.col("component").alias("other"))
-            outside = outside.select("gram", *x, "component", F.col("largest.component").alias("main")).join(others, "gram")
-            pairs = outside.where((F.col("component") != F.col("other"))
-                                  & ((F.col("other") == F.col("main")) | (F.col("x") < F.col("y"))))
-        else:
-            m = F.col("largest.member")
-            pairs = outside.select(*x, m["set_id"].alias("y"), m["n"].alias("ny"), m["at"].alias("ay"))
-        # Before the shared n-gram, and after it, the sets share no more than the shorter side has.
-        most = F.least("ax", "ay") + 1 + F.least(F.col("nx") - F.col("ax"), F.col("ny") - F.col("ay")) - 1
-        pairs = (pairs.where(enough(F.least("nx", "ny"), "nx", "ny", percent))
-                 .groupBy(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
-                 .agg(F.min(enough(most, "nx", "ny", percent)).alias("possible")).where("possible").select("a", "b"))
-        fresh = stored(verified(pairs, sets, documents, words, percent, folder, turn), folder, f"links-{turn}")
-        links = fresh if links is None else links.unionByName(fresh)
-        edges = links.select(F.col("a").alias("node"), F.col("b").alias("token")).unionByName(
-            links.select(F.col("b").alias("node"), F.col("b").alias("token")))
-        labels = connected_components(nodes, edges)
-        if last:
-            return labels
-        turn, before = turn + 1, left
+    """(set_id, component) for every set with a link."""
+    prefixes = described.where("n > 0").select("set_id", "n", F.posexplode("prefix").alias("at", "gram"))
+    # The smaller of two linked sets has their first common n-gram in the first part of its prefix.
+    early = linking(F.col("n") - F.col("at"), F.col("n"), F.col("n"), percent)
+    several = (prefixes.groupBy("gram").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"), F.max(early).alias("early"))
+               .where("low != high and early").select("gram"))
+    members = stored(prefixes.join(several, "gram").distinct(), folder, "shared")
+
+    def possible(x: str, y: str) -> Column:
+        return first_shared(x, y, percent)
+
+    def close(pairs: DataFrame) -> DataFrame:
+        """Hash ranges bound what two sets can have in common."""
+        a, b = (sets.select(F.col("set_id").alias(s), F.col("n").alias(f"n_{s}"), F.col("ranges").alias(f"r_{s}")) for s in "ab")
+        most = F.aggregate(F.zip_with("r_a", "r_b", lambda x, y: F.least(x, y)), F.lit(0), lambda s, x: s + x)
+        return pairs.join(a, "a").join(b, "b").where(linking(most, F.col("n_a"), F.col("n_b"), percent)).select("a", "b")
+
+    compared = Comparison(sets, documents, words, percent, folder)
+    links = compared(close(centre_pairs(members, "gram", F.struct((-F.col("at")).alias("early"), "set_id", "n", "at"), possible)),
+                     "centre")
+    own = with_components(members, links)
+    more = compared(close(crossing_pairs(own, "gram", possible, folder, "apart")), "others")
+    return grouped(links.unionByName(more))
 
 
 def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -235,27 +153,15 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
 
     ``component_id`` is the smallest id that can be reached over links of at
     least ``percent`` similarity, the document's own id included.  Null and empty
-    texts, and texts of white space, have no n-grams and no links.  A row with a
-    null id is linked only with rows whose set equals its own."""
+    texts, and texts of white space, have no n-grams and no links.  A null id never
+    names a group unless all of its ids are null."""
     spark = documents.sparkSession
     folder = new_folder(spark, "similar")
-    sketch = spark.sparkContext.broadcast(frequency_sketch(documents, words))  # COUNTERS numbers
+    sketch = spark.sparkContext.broadcast(frequency_sketch(documents, words))  # 2**BITS bytes
     described = stored(prefix_sets(documents, words, percent, sketch), folder, "documents")
-    sets = stored(described.where("n > 0").groupBy("set_id", "n").agg(
-        F.min("doc_id").alias("first_id"), F.first("ranges").alias("ranges")), folder, "sets")
-    prefixes = described.select("set_id", "n", F.posexplode("prefix").alias("at", "gram"))
-    several = (prefixes.groupBy("gram").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
-               .where("low != high").select("gram"))
-    shared = stored(prefixes.join(several, "gram").distinct(), folder, "shared")
-    labels = linked_sets(shared, sets, documents, words, percent, folder).withColumnRenamed("node", "set_id")
-    named = sets.select("set_id", "first_id").join(labels, "set_id", "left").withColumn(
-        "component", F.coalesce("component", "set_id"))
-    smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    by_set = named.join(smallest, "component").select("set_id", "component_id")
-    return described.select("doc_id", "set_id", F.col("n").cast("long").alias("n_shingles")).join(
-        by_set, "set_id", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-        .alias("component_id"))
+    sets = stored(described.where("n > 0").groupBy("set_id").agg(
+        set_source(), F.first("n").alias("n"), F.first("ranges").alias("ranges")), folder, "sets")
+    return group_ids(described, sets, linked_sets(described, sets, documents, words, percent, folder))
 
 
 def document_links(spark: SparkSession, data_dir: str) -> DataFrame:
