@@ -161,14 +161,14 @@ def judged(votes: DataFrame, accuracies: Mapping[str, float]) -> DataFrame:
 
 
 def sound_documents(documents: DataFrame) -> DataFrame:
-    """The documents worth keeping, with their own columns.
+    """The documents that are more likely sound than not, with their own columns.
 
-    Texts are measured twice, once to learn from the votes and once to filter,
-    so nothing but vote counts is stored.  Null and empty texts are left out.
-    Columns may have any name: the texts are measured beside the whole row."""
+    The votes decide alone, so short texts are judged like all others; null and empty
+    texts get no votes for them and are left out.  Rows are stored beside their votes,
+    so each text is measured once.  Columns may have any name."""
     beside = documents.select(F.struct("*").alias("row"), F.col("text").alias("text"))
-    votes = voted(measured(beside))
-    kept = judged(votes, fit_accuracies(votes)).where("kept")
+    votes = stored(voted(measured(beside)).drop("text"), new_folder(documents.sparkSession, "quality"), "votes")
+    kept = judged(votes, fit_accuracies(votes)).where("n_words > 0 and sound_probability >= 0.5")
     return kept.select("row.*")
 
 
