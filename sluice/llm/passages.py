@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from sluice.llm.storage import new_folder, stored
 from sluice.llm.words import hash_words, run_hashes, run_starts, slices, spans, split_words
@@ -100,7 +101,7 @@ def bitmap_of(hashes: DataFrame) -> np.ndarray:
 
 
 def repeated_edges(documents: DataFrame, window: int, folder: str) -> DataFrame:
-    """(doc_id, start): every run of ``window`` words whose words occur again."""
+    """(text_key, start): every run of ``window`` words whose words occur again."""
     context = documents.sparkSession.sparkContext
 
     def counted(find) -> DataFrame:
@@ -124,29 +125,36 @@ def repeated_edges(documents: DataFrame, window: int, folder: str) -> DataFrame:
             starts, hashes = starts[kept], hashes[kept]
             text = np.searchsorted(edges.bounds, starts, "right") - 1
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id").take(pa.array(text)), pa.array((starts - edges.bounds[text]).astype(np.int32)),
-                 pa.array(hashes.view(np.int64))], ["doc_id", "start", "hash"])
+                [part.column("text_key").take(pa.array(text)), pa.array((starts - edges.bounds[text]).astype(np.int32)),
+                 pa.array(hashes.view(np.int64))], ["text_key", "start", "hash"])
 
-    placed = documents.select("doc_id", "text").mapInArrow(locate, "doc_id long, start int, hash long")
-    return placed.join(repeated, "hash").select("doc_id", "start")
+    placed = documents.select("text_key", "text").mapInArrow(locate, "text_key long, start int, hash long")
+    return placed.join(repeated, "hash").select("text_key", "start")
 
 
-def without_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
-    """(doc_id, n_words, n_removed, kept) for every document.
+def cut_rows(documents: DataFrame, columns: list[str], window: int = WINDOW, tidy: bool = False) -> DataFrame:
+    """(row, n_words, n_removed, kept) for every document; ``row`` has its ``columns``.
 
     A word is removed if it lies in a run of ``window`` words that also starts
     anywhere else, in the same document or another; all of them go, the first one
-    included.  ``kept`` has the other words joined by one blank.  Texts that are
-    null or shorter than a run lose nothing."""
-    found = repeated_edges(documents, window, new_folder(documents.sparkSession, "passages"))
-    by_document = found.groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
+    included.  ``kept`` has the other words joined by one blank.  Texts that lose
+    nothing, such as null texts and those shorter than a run, stay as they are, or have
+    their words joined, too, if ``tidy`` is set.  Equal texts lose the same words, so cuts
+    are joined to texts by their hash, and ids may be null or repeated."""
+    texts = documents.select(F.struct(*columns).alias("row"), F.col("text").alias("text"), F.xxhash64("text").alias("text_key"))
+    found = repeated_edges(texts, window, new_folder(documents.sparkSession, "passages"))
+    by_text = found.groupBy("text_key").agg(F.collect_set("start").alias("starts"))
 
     def cut(batches):
         for part in slices(batches):
             words, bounds = split_words(part.column("text"))
             removed = []
             kept = []
-            for starts, a, b in zip(part.column("starts"), bounds[:-1], bounds[1:]):
+            for text, starts, a, b in zip(part.column("text"), part.column("starts"), bounds[:-1], bounds[1:]):
+                if not (starts.is_valid or tidy):
+                    removed.append(0)
+                    kept.append(text.as_py())
+                    continue
                 own = words.slice(a, b - a)
                 gone = 0
                 if starts.is_valid:
@@ -158,11 +166,18 @@ def without_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
                 removed.append(gone)
                 kept.append(" ".join(own.to_pylist()))
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(np.diff(bounds)), pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
-                ["doc_id", "n_words", "n_removed", "kept"])
+                [part.column("row"), pa.array(np.diff(bounds)), pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
+                ["row", "n_words", "n_removed", "kept"])
+
+    joined = texts.join(by_text, "text_key", "left").select("row", "text", "starts")
+    schema = StructType([joined.schema["row"], StructField("n_words", LongType()), StructField("n_removed", LongType()),
+                         StructField("kept", StringType())])
+    return joined.mapInArrow(cut, schema)
 
-    return documents.select("doc_id", "text").join(by_document, "doc_id", "left").mapInArrow(
-        cut, "doc_id long, n_words long, n_removed long, kept string")
+
+def without_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
+    """(doc_id, n_words, n_removed, kept) for every document: what ``cut_rows`` leaves."""
+    return cut_rows(documents, ["doc_id"], window, tidy=True).select("row.doc_id", "n_words", "n_removed", "kept")
 
 
 def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:

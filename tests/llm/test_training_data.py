@@ -72,6 +72,22 @@ def test_one_row_of_repeated_documents_keeps_its_text(spark):
     assert sorted(map(repr, map(tuple, whole.collect()))) == sorted(map(repr, expected))
 
 
+def test_passages_are_cut_whatever_the_ids(spark):
+    shared = text(40, 50)
+    rows = [(7, shared + " " + text(41, 60), 1), (7, text(42, 70), 2), (None, text(43, 45) + " " + shared, 3), (None, None, 4),
+            (8, "  two\n words ", 5)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, _kept int").repartition(3)
+    got = {r["_kept"]: tuple(r) for r in corpus_pipeline.cut_passages(spark, table, "").collect()}
+    assert got == {1: (7, text(41, 60), 1), 2: rows[1], 3: (None, text(43, 45), 3), 4: rows[3], 5: rows[4]}
+
+
+def test_short_sound_texts_survive_and_junk_goes(spark):
+    sound = "The river was low that summer, and the men of the village went down to mend the old bridge by hand."
+    rows = [(1, sound), (2, "$$$ WIN !!! <<>> $$$ CLICK !!! ### " * 5), (3, None), (4, " ")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    assert [r.doc_id for r in quality.sound_documents(table).collect()] == [1]
+
+
 def test_quality_counts(documents):
     for r in quality.voted(quality.measured(documents)).collect():
         t, words = TEXTS[r.doc_id] or "", WORD.findall(TEXTS[r.doc_id] or "")
