@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm.packing import packed_documents
-from sluice.llm.passages import without_repeats
+from sluice.llm.passages import cut_rows
 from sluice.llm.quality import sound_documents
 from sluice.llm.similarity import similar_groups
 from sluice.llm.storage import new_folder, stored
@@ -45,13 +45,12 @@ def cut_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
     A text that loses a passage has its other words joined by one blank; all
     other texts stay as they are.  ``n_chars``, where there is one, follows."""
-    shorter = (without_repeats(docs).where("n_removed > 0").select("doc_id", F.col("kept").alias("_kept"))
-               .dropDuplicates(["doc_id"]))
-    cut = docs.join(shorter, "doc_id", "left").withColumn("text", F.coalesce("_kept", "text"))
-    if "n_chars" in docs.columns:
-        cut = cut.withColumn("n_chars", F.when(F.col("_kept").isNull(), F.col("n_chars"))
-                             .otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType))
-    return cut.select(docs.columns)
+    cut = cut_rows(docs, [c for c in docs.columns if c != "text"])
+    values = {c: F.col("row")[c] for c in docs.columns if c != "text"} | {"text": F.col("kept")}
+    if "n_chars" in values:
+        values["n_chars"] = F.when(F.col("n_removed") > 0, F.length("kept").cast(docs.schema["n_chars"].dataType)).otherwise(
+            values["n_chars"])
+    return cut.select(*[values[c].alias(c) for c in docs.columns])
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
