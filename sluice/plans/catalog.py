@@ -6,7 +6,8 @@ tables as ``<name>.parquet``, and returns a DataFrame.
 
 from __future__ import annotations
 
-from sluice.plans import indicators, localities, payments, reconciliation, users
+from sluice.plans import (indicators, localities, migration_repair, payment_files, payment_history, payments,
+                          reconciliation, user_coverage, users)
 
 QUERIES = {
     "users_load": users.run_users_load,
@@ -70,5 +71,12 @@ QUERIES = {
     "recon_missing_by_category": reconciliation.q_recon_missing_by_category,
     "table_profile": reconciliation.q_table_profile,
     "recon_sampled_mismatch_rate": reconciliation.q_recon_sampled_mismatch_rate,
+    "user_fetch_gaps": user_coverage.q_user_fetch_gaps,
+    "localities_strict_load": localities.run_strict_load,
+    "payments_typed_load": payment_files.run_typed_load,
+    "payment_archive_readback": payment_files.run_archive_readback,
+    "payment_delivery_gaps": payment_files.q_delivery_gaps,
+    "open_balance_history": payment_history.q_open_balance_history,
+    "migration_repair": migration_repair.run_migration_repair,
     "education_imputation": reconciliation.q_education_imputation,
 }

@@ -132,6 +132,42 @@ def load_localities(responses: DataFrame, table_root: str, failed_root: str, ded
     return {"written": True, "rows": spark.read.parquet(path).count(), "path": path}
 
 
+def strict_load(responses: DataFrame, table_root: str, violations_root: str) -> DataFrame:
+    """Load every exploded row or none; the outcome and the first bad row, as one row.
+
+    A row is bad if its city, state or state code is null, or else if an earlier row
+    has its city and state code.  All bad rows go to ``violations_root``; the table at
+    ``table_root`` is replaced only if there are none."""
+    spark = responses.sparkSession
+    order = F.struct("state_position", "city_position", "request_id")
+    rows = number_children(exploded_localities(responses), ["state_position"], ["city_position", "request_id"], "position")
+    rows = rows.withColumn("place", order)
+    first = rows.groupBy("nome_cidade", "codigo_estado").agg(F.min("place").alias("first_place"))
+    kind = (F.when(F.col("nome_cidade").isNull() | F.col("nome_estado").isNull() | F.col("codigo_estado").isNull(), "null_column")
+            .when(F.col("place") > F.col("first_place"), "duplicate_key"))
+    # A pair with a null part joins nothing, and its row is bad already.
+    judged = rows.join(first, ["nome_cidade", "codigo_estado"], "left").select(
+        "position", kind.alias("kind"), "nome_cidade", "nome_estado", "codigo_estado").persist()
+    try:
+        bad = spark.read.parquet(T.replace_table(judged.where("kind is not null"), violations_root))
+        worst = bad.agg(F.count_if(F.col("kind") == "null_column").alias("null_rows"),
+                        F.count_if(F.col("kind") == "duplicate_key").alias("duplicate_rows"),
+                        F.min(F.struct("position", "kind", "nome_cidade", "nome_estado", "codigo_estado")).alias("first"))
+        offered, found = judged.count(), worst.first()
+        outcome = "skipped_empty" if not offered else "rejected" if found.null_rows + found.duplicate_rows else "loaded"
+        if outcome == "loaded":
+            T.replace_table(judged.select(F.col("position").alias("id"), "nome_cidade", "nome_estado", "codigo_estado",
+                                          F.lit(COUNTRY).alias("pais")), table_root)
+    finally:
+        judged.unpersist()
+    return worst.select(
+        F.lit(outcome).alias("outcome"), F.lit(offered).cast("bigint").alias("offered"),
+        F.lit(offered if outcome == "loaded" else 0).cast("bigint").alias("loaded"), "null_rows", "duplicate_rows",
+        F.col("first.position").alias("first_position"), F.col("first.kind").alias("first_kind"),
+        F.col("first.nome_cidade").alias("first_city"), F.col("first.nome_estado").alias("first_state"),
+        F.col("first.codigo_estado").alias("first_code"))
+
+
 def cities_in_many_states(table: DataFrame) -> DataFrame:
     return (table.groupBy("nome_cidade")
             .agg(F.count_distinct("codigo_estado").alias("n_states"),
@@ -194,3 +230,8 @@ def q_cities_in_many_states(spark: SparkSession, data_dir: str) -> DataFrame:
 def q_city_state_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     users = build_users(user_pages(spark, data_dir))
     return city_state_consistency(users, localities(locality_responses(spark, data_dir)))
+
+
+def run_strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = T.job_root(spark, data_dir, "localities_strict")
+    return strict_load(locality_responses(spark, data_dir), f"{root}/table", f"{root}/violations")
