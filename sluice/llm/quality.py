@@ -163,13 +163,16 @@ def judged(votes: DataFrame, accuracies: Mapping[str, float]) -> DataFrame:
 def sound_documents(documents: DataFrame) -> DataFrame:
     """The documents that are more likely sound than not, with their own columns.
 
-    The votes decide alone, so short texts are judged like all others; null and empty
-    texts get no votes for them and are left out.  Rows are stored beside their votes,
-    so each text is measured once.  Columns may have any name."""
-    beside = documents.select(F.struct("*").alias("row"), F.col("text").alias("text"))
-    votes = stored(voted(measured(beside)).drop("text"), new_folder(documents.sparkSession, "quality"), "votes")
-    kept = judged(votes, fit_accuracies(votes)).where("n_words > 0 and sound_probability >= 0.5")
-    return kept.select("row.*")
+    The votes decide alone, so short texts are judged like all others; null texts and
+    those without words are left out.  Equal texts get equal votes: what is stored is a
+    hash of each text with its votes, and junk is told by that hash, so texts are
+    measured once and not copied."""
+    key = F.xxhash64("text").alias("text_key")
+    votes = stored(voted(measured(documents.select("text", key))).drop("text"), new_folder(documents.sparkSession, "quality"),
+                   "votes")
+    junk = judged(votes, fit_accuracies(votes)).where("n_words = 0 or sound_probability < 0.5").select("text_key").distinct()
+    beside = documents.select(F.struct("*").alias("row"), key)
+    return beside.join(junk, "text_key", "left_anti").select("row.*")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
