@@ -31,9 +31,9 @@ from sluice.llm.storage import new_folder, stored
 from sluice.llm.words import slices
 from sluice.sources.tables import read_table
 
-# The frequency sketch: 2**24 counters in so many parts, half for words and half for n-grams.
-BITS = 24
-PARTS = 64
+# The frequency sketch: 2**22 counters in so many parts, half for words and half for n-grams.
+BITS = 22
+PARTS = 16
 HALF = 1 << BITS - 1
 RANGES = 64
 
@@ -64,7 +64,8 @@ class Rarity:
 
 
 def frequency_sketch(documents: DataFrame, words: int) -> np.ndarray:
-    """How often words and n-grams of each hash range occur in all documents.
+    """How often words and n-grams of each hash range occur in all documents, as eight
+    times the binary logarithm.
 
     A fixed number of counters, so it is small whatever the corpus.  It only decides
     the order of n-grams: with a worse order, some more candidates are compared."""
@@ -77,28 +78,26 @@ def frequency_sketch(documents: DataFrame, words: int) -> np.ndarray:
             for half, found in enumerate((hashes, grams)):
                 own, n = np.unique(counters(found, half), return_counts=True)
                 total[own] += n.astype(np.uint32)
-        used = np.flatnonzero(total)
-        for part in np.unique(used // width).tolist():
-            own = used[used // width == part]
-            yield pa.RecordBatch.from_pydict({
-                "part": pa.array([part], pa.int32()), "places": pa.array([(own - part * width).astype(np.int32).tobytes()]),
-                "counts": pa.array([np.minimum(total[own], 65535).astype(np.uint16).tobytes()])})
+        levels = np.minimum(8 * np.log2(total + 1.0), 255).astype(np.uint8)
+        for part in range(PARTS):
+            yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()),
+                                              "levels": pa.array([levels[part * width:(part + 1) * width].tobytes()])})
 
     def add(batches):
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            for part, places, counts in zip(*(batch.column(c).to_pylist() for c in ("part", "places", "counts"))):
-                own = sums.setdefault(part, np.zeros(width, np.int64))
-                own[np.frombuffer(places, np.int32)] += np.frombuffer(counts, np.uint16)
+            for part, levels in zip(batch.column("part").to_pylist(), batch.column("levels").to_pylist()):
+                sums[part] = sums.get(part, 0) + np.exp2(np.frombuffer(levels, np.uint8) / 8) - 1
         for part, own in sums.items():
             level = np.minimum(8 * np.log2(own + 1), 255).astype(np.uint8)
-            yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "counts": pa.array([level.tobytes()])})
+            yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "levels": pa.array([level.tobytes()])})
 
-    rows = (documents.select("text").mapInArrow(count, "part int, places binary, counts binary").repartition(PARTS, "part")
-            .mapInArrow(add, "part int, counts binary").collect())
+    schema = "part int, levels binary"
+    rows = (documents.select("text").mapInArrow(count, schema).repartition(PARTS, "part").mapInArrow(add, schema)
+            .collect())
     sketch = np.zeros(1 << BITS, np.uint8)
     for r in rows:
-        sketch[r["part"] * width:(r["part"] + 1) * width] = np.frombuffer(r["counts"], np.uint8)
+        sketch[r["part"] * width:(r["part"] + 1) * width] = np.frombuffer(r["levels"], np.uint8)
     return sketch
 
 
