@@ -27,17 +27,20 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     """Of documents that share 80 % of their 5-word n-grams, directly or through
     others, the one with the smallest id stays; one row of it, if it is repeated.
 
-    Rows are told apart by a number of their own, stored with them, so ids may be
-    repeated or null.  A row with a null id stays only if its whole group has none."""
-    rows = stored(docs.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row")),
-                  new_folder(spark, "near-copies"), "rows")
-    groups = similar_groups(rows.select(F.col("number").alias("doc_id"), F.col("row.text").alias("text")))
-    members = rows.select("number", F.col("row.doc_id").alias("id")).join(
-        groups.select(F.col("doc_id").alias("number"), "component_id"), "number")
+    Rows are told apart by a hash of id and text, so ids may be repeated or null.  A row
+    with a null id stays only if its whole group has none."""
+    key = F.xxhash64("doc_id", "text")
+    groups = similar_groups(docs.select(key.alias("doc_id"), "text")).select(F.col("doc_id").alias("key"), "component_id")
+    rows = docs.select(key.alias("key"), F.col("doc_id").alias("id")).groupBy("key", "id").agg(F.count(F.lit(1)).alias("copies"))
+    members = stored(rows.join(groups.distinct(), "key"), new_folder(spark, "near-copies"), "members")
     first = members.groupBy("component_id").agg(
-        F.min(F.struct(F.col("id").isNull().alias("none"), "id", "number")).alias("first")).select("first.number")
-    copies = rows.select("number").join(first, "number", "left_anti")
-    return rows.join(copies, "number", "left_anti").select("row.*")
+        F.min(F.struct(F.col("id").isNull().alias("none"), "id", "key")).alias("first")).select("first.key")
+    once = members.where("copies = 1").join(first, "key", "left_semi").select("key")
+    others = members.select("key").join(once, "key", "left_anti")
+    beside = docs.select(F.struct("*").alias("row"), key.alias("key"))
+    repeated = members.where("copies > 1").join(first, "key", "left_semi").select("key")
+    return beside.join(others, "key", "left_anti").unionByName(
+        beside.join(repeated, "key", "left_semi").dropDuplicates(["key"])).select("row.*")
 
 
 def cut_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
