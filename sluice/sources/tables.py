@@ -31,11 +31,19 @@ DROP_COLUMNS = ("drop_id", "file_name", "dropped_at")
 LINE_COLUMNS = ("drop_id", "line_no", "line")
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """An object of a response that repeats a key counts with the key's last value,
+    whatever session reads it."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def user_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    accept_repeated_keys(spark)
     return read_table(spark, base_dir, "user_pages", USER_PAGES_COLUMNS)
 
 
 def locality_responses(spark: SparkSession, base_dir: str) -> DataFrame:
+    accept_repeated_keys(spark)
     return read_table(spark, base_dir, "locality_responses", LOCALITY_COLUMNS)
 
 

@@ -6,7 +6,7 @@ import os
 import duckdb
 
 from compare import diff
-from sluice.plans import localities, migration_repair, user_coverage
+from sluice.plans import localities, migration_repair, user_coverage, users
 from sluice.sinks import tables as T
 
 DATA = os.environ["TEST_DATA_DIR"]
@@ -87,3 +87,12 @@ def test_migration_repair(spark):
         got = migration_repair.run_migration_repair(spark, data_dir)
         assert got.columns == [*columns, "origin"]
         assert diff(map(tuple, got.collect()), expected) == ([], [])
+
+
+def test_a_repeated_key_is_accepted_in_any_session(spark, tmp_path):
+    other = spark.newSession()
+    other.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    body = '{"users": [{"id": 1, "age": 3, "age": 4}], "skip": 0}'
+    other.createDataFrame([(1, "u", 200, body)], "response_id long, request_url string, http_status int, body string").selectExpr(
+        "*", "timestamp'2024-01-01' as fetched_at").write.parquet(str(tmp_path / "user_pages.parquet"))
+    assert users.q_user_records_flat(other, str(tmp_path)).select("id", "idade").collect() == [(1, 4)]
