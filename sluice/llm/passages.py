@@ -1,16 +1,25 @@
-"""Removing long passages that occur more than once.
+"""Removing long passages that occur more than once, found in a de Bruijn graph.
 
-Every run of 35 words is an edge between two overlapping runs of words, and a
-passage that repeats is a path of edges that all occur twice or more.  Edges are
-compared by 64-bit hashes of their words; source coordinates (document, first
-word) join the repeated edges of a document into spans.
+Every run of 35 words is an edge between two nodes, its first and its last 34 words.
+A passage that repeats is a path of edges that all occur twice or more.  Graphs of this
+kind have long stretches without a branch, which are compacted so that one row stands
+for a whole stretch:
+
+1. A node with other words around it at different places is a junction.  Between
+   junctions the edges follow one another in the same way wherever they occur, so
+   each task cuts its texts into chains there, named after their first edge.
+2. Chains that occur once go.  What remains may no longer branch at a junction: where
+   one chain leads in and one leads out, joins make one path of both.
+3. Source coordinates (text, first word, number of edges) tell which words of which
+   text a path covers.
 
 Most text is unique, and most of its edges never leave the task that finds them.
 An edge is told by its anchor, the 10-word run inside it with the smallest hash:
 equal edges have equal anchors.  Anchors are some twelve times fewer than edges.
-Where an anchor occurs once, its edges do, too.  The anchors, and then the edges,
-found twice or more are kept as a bitmap of fixed size.  A bitmap can only let
-too many edges through, never too few; a join decides.
+Where an anchor occurs once, its edges do, too.  The anchors found twice or more, and
+the junctions, are kept as bitmaps of fixed size.  A bitmap can only name too many, never
+too few: more edges to look at, or chains cut at a node that step 2 joins again.
+Runs of words are compared by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -22,7 +31,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from sluice.llm.storage import new_folder, stored
-from sluice.llm.words import hash_words, run_hashes, run_starts, slices, spans, split_words
+from sluice.llm.words import hash_words, mix, run_hashes, run_starts, slices, spans, split_words
+from sluice.operators.graph import connected_components
 from sluice.sources.tables import read_table
 
 WINDOW = 35
@@ -64,12 +74,36 @@ class Edges:
         own[self.starts + width - 1] = self.smallest[self.starts]
         return self.runs[self.runs == sliding(own, width, np.maximum)]
 
-    def of_anchors(self, bitmap: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """First word and hash of the edges whose anchors are in the bitmap."""
-        if not len(self.starts):
-            return self.starts, np.empty(0, np.uint64)
-        starts = self.starts[marked(bitmap, self.smallest[self.starts])]
-        return starts, run_hashes(self.hashes, self.window)[starts]
+    def of_anchors(self, bitmap: np.ndarray) -> np.ndarray:
+        """First words of the edges whose anchors are in the bitmap."""
+        return self.starts[marked(bitmap, self.smallest[self.starts])] if len(self.starts) else self.starts
+
+    def text_of(self, words: np.ndarray) -> np.ndarray:
+        """The text in which each of the words lies."""
+        return np.searchsorted(self.bounds, words, "right") - 1
+
+    def surroundings(self, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The nodes of the edges at ``starts``: each node's hash, and a hash of the
+        words just before and after it.  The end of a text counts as a word."""
+        if not len(starts):
+            return np.empty(0, np.uint64), np.empty(0, np.uint64)
+        nodes = np.union1d(starts, starts + 1)
+        text, ends = self.text_of(nodes), nodes + self.window - 1
+        before = np.where(nodes > self.bounds[text], self.hashes[nodes - 1], np.uint64(0))
+        after = np.where(ends < self.bounds[text + 1], self.hashes[np.minimum(ends, len(self.hashes) - 1)], np.uint64(0))
+        return run_hashes(self.hashes, self.window - 1)[nodes], mix(mix(before) + after)
+
+    def chains(self, starts: np.ndarray, junctions: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The edges at ``starts`` cut into chains at the junctions: each chain's first
+        word, number of edges, first edge, first node and last node."""
+        if not len(starts):
+            return starts, starts, *[np.empty(0, np.uint64)] * 3
+        nodes = run_hashes(self.hashes, self.window - 1)
+        first = np.ones(len(starts), bool)
+        first[1:] = (np.diff(starts) > 1) | marked(junctions, nodes[starts[1:]])
+        at = np.flatnonzero(first)
+        edges, begin = np.diff(np.append(at, len(starts))), starts[at]
+        return begin, edges, run_hashes(self.hashes, self.window)[begin], nodes[begin], nodes[begin + edges]
 
 
 def marked(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -100,87 +134,105 @@ def bitmap_of(hashes: DataFrame) -> np.ndarray:
     return bitmap
 
 
-def repeated_edges(documents: DataFrame, window: int, folder: str) -> DataFrame:
-    """(text_key, start): every run of ``window`` words whose words occur again."""
+def repeated_chains(documents: DataFrame, window: int, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The chains of edges that occur twice or more: (text_key, start, edges, chain) for
+    every place, and (chain, head, tail) with the outer nodes of each."""
     context = documents.sparkSession.sparkContext
 
-    def counted(find) -> DataFrame:
-        """The hashes that ``find`` sees twice or more, counted in each task first."""
-        def run(batches):
-            for part in slices(batches):
-                hashes, n = np.unique(find(part.column("text")), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(n)], ["hash", "n"])
-        return (documents.select("text").mapInArrow(run, "hash long, n long")
-                .groupBy("hash").agg(F.sum("n").alias("n")).where("n > 1").select("hash"))
+    def count_anchors(batches):
+        for part in slices(batches):
+            hashes, n = np.unique(Edges(part.column("text"), window).anchors(), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(n)], ["hash", "n"])
 
-    anchors = context.broadcast(bitmap_of(counted(lambda texts: Edges(texts, window).anchors())))
-    repeated = stored(counted(lambda texts: Edges(texts, window).of_anchors(anchors.value)[1]), folder, "edges")
-    known = context.broadcast(bitmap_of(repeated))
+    repeated = (documents.select("text").mapInArrow(count_anchors, "hash long, n long")
+                .groupBy("hash").agg(F.sum("n").alias("n")).where("n > 1"))
+    anchors = context.broadcast(bitmap_of(repeated))
 
-    def locate(batches):
+    def list_nodes(batches):
         for part in slices(batches):
             edges = Edges(part.column("text"), window)
-            starts, hashes = edges.of_anchors(anchors.value)
-            kept = marked(known.value, hashes)
-            starts, hashes = starts[kept], hashes[kept]
-            text = np.searchsorted(edges.bounds, starts, "right") - 1
+            found = edges.surroundings(edges.of_anchors(anchors.value))
+            yield pa.RecordBatch.from_arrays([pa.array(f.view(np.int64)) for f in found], ["hash", "around"])
+
+    branching = (documents.select("text").mapInArrow(list_nodes, "hash long, around long")
+                 .groupBy("hash").agg(F.min("around").alias("least"), F.max("around").alias("most")).where("least != most"))
+    junctions = context.broadcast(bitmap_of(branching))
+
+    def list_chains(batches):
+        for part in slices(batches):
+            edges = Edges(part.column("text"), window)
+            begin, n, *hashes = edges.chains(edges.of_anchors(anchors.value), junctions.value)
+            text = edges.text_of(begin)
             yield pa.RecordBatch.from_arrays(
-                [part.column("text_key").take(pa.array(text)), pa.array((starts - edges.bounds[text]).astype(np.int32)),
-                 pa.array(hashes.view(np.int64))], ["text_key", "start", "hash"])
+                [part.column("text_key").take(pa.array(text)), pa.array((begin - edges.bounds[text]).astype(np.int32)),
+                 pa.array(n.astype(np.int32)), *[pa.array(h.view(np.int64)) for h in hashes]],
+                ["text_key", "start", "edges", "chain", "head", "tail"])
+
+    places = stored(documents.select("text_key", "text").mapInArrow(
+        list_chains, "text_key long, start int, edges int, chain long, head long, tail long"), folder, "places")
+    chains = stored(places.groupBy("chain").agg(F.count(F.lit(1)).alias("n"), F.min("head").alias("head"),
+                                                F.min("tail").alias("tail")).where("n > 1").drop("n"), folder, "chains")
+    return places.select("text_key", "start", "edges", "chain"), chains
+
 
-    placed = documents.select("text_key", "text").mapInArrow(locate, "text_key long, start int, hash long")
-    return placed.join(repeated, "hash").select("text_key", "start")
+def compacted(chains: DataFrame) -> DataFrame:
+    """(chain, path): chains that follow one another without a branch are one path."""
+    ends = chains.select("chain", F.explode(F.array(
+        F.struct(F.col("tail").alias("node"), F.lit(1).alias("into"), F.lit(0).alias("out")),
+        F.struct(F.col("head").alias("node"), F.lit(0).alias("into"), F.lit(1).alias("out")))).alias("end")).select("chain", "end.*")
+    joints = ends.groupBy("node").agg(F.sum("into").alias("into"), F.sum("out").alias("out")).where("into = 1 and out = 1")
+    joined = ends.select("chain", "node").join(joints.select("node"), "node").select(
+        F.col("chain").alias("node"), F.col("node").alias("token"))
+    paths = connected_components(joined.select("node"), joined).select(F.col("node").alias("chain"), "component")
+    return chains.select("chain").join(paths, "chain", "left").select("chain", F.coalesce("component", "chain").alias("path"))
 
 
 def cut_rows(documents: DataFrame, columns: list[str], window: int = WINDOW, tidy: bool = False) -> DataFrame:
-    """(row, n_words, n_removed, kept) for every document; ``row`` has its ``columns``.
+    """(row, n_words, n_removed, n_passages, kept) for every document; ``row`` has its ``columns``.
 
     A word is removed if it lies in a run of ``window`` words that also starts
     anywhere else, in the same document or another; all of them go, the first one
-    included.  ``kept`` has the other words joined by one blank.  Texts that lose
+    included.  ``n_passages`` counts the different paths of such runs in the text.
+    ``kept`` has the other words joined by one blank.  Texts that lose
     nothing, such as null texts and those shorter than a run, stay as they are, or have
     their words joined, too, if ``tidy`` is set.  Equal texts lose the same words, so cuts
     are joined to texts by their hash, and ids may be null or repeated."""
     texts = documents.select(F.struct(*columns).alias("row"), F.col("text").alias("text"), F.xxhash64("text").alias("text_key"))
-    found = repeated_edges(texts, window, new_folder(documents.sparkSession, "passages"))
-    by_text = found.groupBy("text_key").agg(F.collect_set("start").alias("starts"))
+    places, chains = repeated_chains(texts, window, new_folder(documents.sparkSession, "passages"))
+    found = places.join(compacted(chains), "chain")
+    by_text = found.groupBy("text_key").agg(F.collect_set(F.struct("start", "edges", "path")).alias("places"))
 
     def cut(batches):
         for part in slices(batches):
             words, bounds = split_words(part.column("text"))
-            removed = []
-            kept = []
-            for text, starts, a, b in zip(part.column("text"), part.column("starts"), bounds[:-1], bounds[1:]):
-                if not (starts.is_valid or tidy):
-                    removed.append(0)
-                    kept.append(text.as_py())
-                    continue
-                own = words.slice(a, b - a)
-                gone = 0
-                if starts.is_valid:
+            removed, passages, kept = [], [], []
+            for text, places, a, b in zip(part.column("text"), part.column("places"), bounds[:-1], bounds[1:]):
+                own, gone, paths = words.slice(a, b - a), 0, 0
+                if places.is_valid:
+                    start, edges, path = (places.values.field(i).to_numpy() for i in range(3))
                     covered = np.zeros(b - a, bool)
-                    at = starts.values.to_numpy().astype(np.int64)
-                    covered[spans(at, np.full(len(at), window))] = True
-                    gone = int(covered.sum())
-                    own = own.filter(pa.array(~covered))
+                    covered[spans(start.astype(np.int64), edges.astype(np.int64) + window - 1)] = True
+                    own, gone, paths = own.filter(pa.array(~covered)), int(covered.sum()), len(np.unique(path))
                 removed.append(gone)
-                kept.append(" ".join(own.to_pylist()))
+                passages.append(paths)
+                kept.append(" ".join(own.to_pylist()) if gone or tidy else text.as_py())
             yield pa.RecordBatch.from_arrays(
-                [part.column("row"), pa.array(np.diff(bounds)), pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
-                ["row", "n_words", "n_removed", "kept"])
+                [part.column("row"), pa.array(np.diff(bounds)), pa.array(removed, pa.int64()), pa.array(passages, pa.int64()),
+                 pa.array(kept, pa.string())], ["row", "n_words", "n_removed", "n_passages", "kept"])
 
-    joined = texts.join(by_text, "text_key", "left").select("row", "text", "starts")
-    schema = StructType([joined.schema["row"], StructField("n_words", LongType()), StructField("n_removed", LongType()),
+    joined = texts.join(by_text, "text_key", "left").select("row", "text", "places")
+    schema = StructType([joined.schema["row"], *[StructField(c, LongType()) for c in ("n_words", "n_removed", "n_passages")],
                          StructField("kept", StringType())])
     return joined.mapInArrow(cut, schema)
 
 
 def without_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
-    """(doc_id, n_words, n_removed, kept) for every document: what ``cut_rows`` leaves."""
-    return cut_rows(documents, ["doc_id"], window, tidy=True).select("row.doc_id", "n_words", "n_removed", "kept")
+    """(doc_id, n_words, n_removed, n_passages, kept) for every document: what ``cut_rows`` leaves."""
+    return cut_rows(documents, ["doc_id"], window, tidy=True).select("row.doc_id", "n_words", "n_removed", "n_passages", "kept")
 
 
 def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of every stored document without its repeated passages."""
     documents = read_table(spark, data_dir, "documents", ("doc_id", "text"))
-    return without_repeats(documents).select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+    return without_repeats(documents).select(
+        "doc_id", "n_words", "n_removed", "n_passages", F.sha2("kept", 256).alias("kept_sha256"))

@@ -61,6 +61,28 @@ def test_repeated_passages(documents):
         assert r.kept == " ".join(w for i, w in enumerate(own) if i not in gone)
 
 
+def test_repeated_runs_form_paths_that_end_where_the_text_branches(spark):
+    """Against a graph built edge by edge, on texts of few words that branch and loop."""
+    window, draw = 4, np.random.default_rng(5)
+    texts = [" ".join("abc"[i] for i in draw.integers(0, 3, n)) for n in draw.integers(0, 30, 25)]
+    texts += ["p q r s t u v w x y", "1 p q r s t u v w x y 2", "r s t u v w 3", "k l " * 9, None, "p q r"]
+    words = [(t or "").split() for t in texts]
+    runs = [[tuple(w[i:i + window]) for i in range(len(w) - window + 1)] for w in words]
+    counts = Counter(r for own in runs for r in own)
+    edges = {r for r, n in counts.items() if n > 1}
+    into, out = Counter(r[1:] for r in edges), Counter(r[:-1] for r in edges)
+    path = {r: r for r in edges}
+    for a in edges:
+        for b in edges:
+            if a[1:] == b[:-1] and into[a[1:]] == out[a[1:]] == 1:
+                old, new = path[b], path[a]
+                path = {r: new if p == old else p for r, p in path.items()}
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    got = {r.doc_id: (r.n_removed, r.n_passages) for r in without_repeats(table, window).collect()}
+    assert got == {i: (len({j for k, r in enumerate(own) if r in edges for j in range(k, k + window)}),
+                       len({path[r] for r in own if r in edges})) for i, own in enumerate(runs)}
+
+
 def test_one_row_of_repeated_documents_keeps_its_text(spark):
     rows = [(7, text(1, 200)), (7, text(1, 200)), (8, text(1, 200)), (None, text(1, 200)), (7, text(5, 90)),
             (None, text(6, 90)), (None, text(6, 90)), (9, ""), (9, None)]
