@@ -32,7 +32,6 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from sluice.llm.storage import new_folder, stored
 from sluice.llm.words import hash_words, mix, run_hashes, run_starts, slices, spans, split_words
-from sluice.operators.graph import connected_components
 from sluice.sources.tables import read_table
 
 WINDOW = 35
@@ -175,16 +174,35 @@ def repeated_chains(documents: DataFrame, window: int, folder: str) -> tuple[Dat
     return places.select("text_key", "start", "edges", "chain"), chains
 
 
-def compacted(chains: DataFrame) -> DataFrame:
-    """(chain, path): chains that follow one another without a branch are one path."""
-    ends = chains.select("chain", F.explode(F.array(
-        F.struct(F.col("tail").alias("node"), F.lit(1).alias("into"), F.lit(0).alias("out")),
-        F.struct(F.col("head").alias("node"), F.lit(0).alias("into"), F.lit(1).alias("out")))).alias("end")).select("chain", "end.*")
-    joints = ends.groupBy("node").agg(F.sum("into").alias("into"), F.sum("out").alias("out")).where("into = 1 and out = 1")
-    joined = ends.select("chain", "node").join(joints.select("node"), "node").select(
-        F.col("chain").alias("node"), F.col("node").alias("token"))
-    paths = connected_components(joined.select("node"), joined).select(F.col("node").alias("chain"), "component")
-    return chains.select("chain").join(paths, "chain", "left").select("chain", F.coalesce("component", "chain").alias("path"))
+def compacted(chains: DataFrame, folder: str) -> DataFrame:
+    """(chain, path): chains that follow one another without a branch are one path.
+
+    Each chain looks ahead to the next one, then to the one that this has reached, so
+    the distance doubles with every join.  A path is named after its last chain, or after
+    the smallest one if it runs in a circle."""
+    def only(end: str) -> list:
+        return [F.count(end).alias(f"n_{end}"), F.max(end).alias(end)]
+
+    nowhere = F.lit(None).cast("long")
+    ends = chains.select(F.explode(F.array(
+        F.struct(F.col("tail").alias("node"), F.col("chain").alias("into"), nowhere.alias("out")),
+        F.struct(F.col("head").alias("node"), nowhere.alias("into"), F.col("chain").alias("out")))).alias("end")).select("end.*")
+    joints = ends.groupBy("node").agg(*only("into"), *only("out")).where("n_into = 1 and n_out = 1 and into != out")
+    reached = stored(joints.select(F.col("into").alias("chain"), F.col("out").alias("to"), F.col("into").alias("smallest"),
+                                   F.lit(True).alias("moved"), F.lit(True).alias("lower")), folder, "ahead-0")
+    steps, before, moving, lower = 0, -1, reached.count(), True
+    # The chains that still move get fewer each time, unless all of them run in circles.
+    # A circle is done once none of its chains finds a smaller one.
+    while moving and (moving != before or lower):
+        steps, before = steps + 1, moving
+        ahead = reached.select(F.col("chain").alias("to"), F.col("to").alias("far"), F.col("smallest").alias("other"))
+        reached = stored(reached.join(ahead, "to", "left").select(
+            "chain", F.coalesce("far", "to").alias("to"), F.least("smallest", "other").alias("smallest"),
+            F.col("far").isNotNull().alias("moved"), F.coalesce(F.col("other") < F.col("smallest"), F.lit(False)).alias("lower")),
+            folder, f"ahead-{steps}")
+        moving, lower = reached.where("moved").agg(F.count(F.lit(1)), F.max("lower")).first()
+    paths = reached.select("chain", F.when(F.col("moved"), F.col("smallest")).otherwise(F.col("to")).alias("path"))
+    return chains.select("chain").join(paths, "chain", "left").select("chain", F.coalesce("path", "chain").alias("path"))
 
 
 def cut_rows(documents: DataFrame, columns: list[str], window: int = WINDOW, tidy: bool = False) -> DataFrame:
@@ -198,8 +216,9 @@ def cut_rows(documents: DataFrame, columns: list[str], window: int = WINDOW, tid
     their words joined, too, if ``tidy`` is set.  Equal texts lose the same words, so cuts
     are joined to texts by their hash, and ids may be null or repeated."""
     texts = documents.select(F.struct(*columns).alias("row"), F.col("text").alias("text"), F.xxhash64("text").alias("text_key"))
-    places, chains = repeated_chains(texts, window, new_folder(documents.sparkSession, "passages"))
-    found = places.join(compacted(chains), "chain")
+    folder = new_folder(documents.sparkSession, "passages")
+    places, chains = repeated_chains(texts, window, folder)
+    found = places.join(compacted(chains, folder), "chain")
     by_text = found.groupBy("text_key").agg(F.collect_set(F.struct("start", "edges", "path")).alias("places"))
 
     def cut(batches):
