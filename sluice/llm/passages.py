@@ -37,6 +37,9 @@ from sluice.sources.tables import read_table
 WINDOW = 35
 ANCHOR = 10
 
+# Texts handled at once while the graph is built, in bytes.
+SLICE_BYTES = 4_000_000
+
 # A bitmap has 2**27 bits (16 MB) in parts of 2**17 bits.
 BITS = 27
 PART_BITS = 17
@@ -86,7 +89,8 @@ class Edges:
         words just before and after it.  The end of a text counts as a word."""
         if not len(starts):
             return np.empty(0, np.uint64), np.empty(0, np.uint64)
-        nodes = np.union1d(starts, starts + 1)
+        last = np.append(np.diff(starts) > 1, True)
+        nodes = np.concatenate([starts, starts[last] + 1])
         text, ends = self.text_of(nodes), nodes + self.window - 1
         before = np.where(nodes > self.bounds[text], self.hashes[nodes - 1], np.uint64(0))
         after = np.where(ends < self.bounds[text + 1], self.hashes[np.minimum(ends, len(self.hashes) - 1)], np.uint64(0))
@@ -139,7 +143,7 @@ def repeated_chains(documents: DataFrame, window: int, folder: str) -> tuple[Dat
     context = documents.sparkSession.sparkContext
 
     def count_anchors(batches):
-        for part in slices(batches):
+        for part in slices(batches, max_bytes=SLICE_BYTES):
             hashes, n = np.unique(Edges(part.column("text"), window).anchors(), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(n)], ["hash", "n"])
 
@@ -148,7 +152,7 @@ def repeated_chains(documents: DataFrame, window: int, folder: str) -> tuple[Dat
     anchors = context.broadcast(bitmap_of(repeated))
 
     def list_nodes(batches):
-        for part in slices(batches):
+        for part in slices(batches, max_bytes=SLICE_BYTES):
             edges = Edges(part.column("text"), window)
             found = edges.surroundings(edges.of_anchors(anchors.value))
             yield pa.RecordBatch.from_arrays([pa.array(f.view(np.int64)) for f in found], ["hash", "around"])
@@ -158,7 +162,7 @@ def repeated_chains(documents: DataFrame, window: int, folder: str) -> tuple[Dat
     junctions = context.broadcast(bitmap_of(branching))
 
     def list_chains(batches):
-        for part in slices(batches):
+        for part in slices(batches, max_bytes=SLICE_BYTES):
             edges = Edges(part.column("text"), window)
             begin, n, *hashes = edges.chains(edges.of_anchors(anchors.value), junctions.value)
             text = edges.text_of(begin)
