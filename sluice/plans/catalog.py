@@ -77,6 +77,11 @@ QUERIES = {
     "payment_archive_readback": payment_files.run_archive_readback,
     "payment_delivery_gaps": payment_files.q_delivery_gaps,
     "open_balance_history": payment_history.q_open_balance_history,
+    "payment_status_transitions": payment_history.q_status_transitions,
+    "payment_recovery_curve": payment_history.q_recovery_curve,
+    "user_city_repair": localities.run_state_repair,
+    "migration_lost_ids": migration_repair.q_lost_ids,
+    "migration_fault_rules": migration_repair.q_fault_rules,
     "migration_repair": migration_repair.run_migration_repair,
     "education_imputation": reconciliation.q_education_imputation,
 }

@@ -194,6 +194,23 @@ def city_state_consistency(users: DataFrame, table: DataFrame) -> DataFrame:
                          F.when(status == "repairable", F.col("_only")).alias("suggested_uf"))
 
 
+def repair_states(users: DataFrame, table: DataFrame) -> DataFrame:
+    """The users, with the state of those whose city lies in one state only.
+
+    ``UF_original`` and ``estado_original`` keep what was there before.  Ambiguous, unknown and
+    incomplete places are left as they are.  A second repair changes nothing."""
+    states = table.groupBy("nome_cidade", "codigo_estado").agg(F.min("nome_estado").alias("_estado"))
+    fixes = (city_state_consistency(users, table).where("status = 'repairable'")
+             .join(states, (F.col("cidade") == F.col("nome_cidade")) & (F.col("suggested_uf") == F.col("codigo_estado")))
+             .select("id", "suggested_uf", "_estado"))
+    found = F.col("suggested_uf").isNotNull()
+    new = {"UF": F.when(found, F.col("suggested_uf")).otherwise(F.col("UF")),
+           "estado": F.when(found, F.col("_estado")).otherwise(F.col("estado"))}
+    return users.join(fixes, "id", "left").select(
+        *[new.get(c, F.col(c)).alias(c) for c in users.columns], F.col("UF").alias("UF_original"),
+        F.col("estado").alias("estado_original"), found.alias("repaired"))
+
+
 # ------------------------------------------------------ registered queries
 
 def q_state_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -235,3 +252,11 @@ def q_city_state_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
     root = T.job_root(spark, data_dir, "localities_strict")
     return strict_load(locality_responses(spark, data_dir), f"{root}/table", f"{root}/violations")
+
+
+def run_state_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the users with their states repaired as a table of its own and return it."""
+    root, pages = T.job_root(spark, data_dir, "users_repaired"), user_pages(spark, data_dir)
+    users = spark.read.parquet(T.replace_table(build_users(pages), f"{root}/before"))
+    table = localities(locality_responses(spark, data_dir))
+    return spark.read.parquet(T.replace_table(repair_states(users, table), f"{root}/table"))
