@@ -3,6 +3,7 @@ with nulls, empty texts, repeated rows, ties and clashing column names."""
 
 import hashlib
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -168,6 +169,27 @@ def test_top_k_with_ties_and_odd_vectors(spark):
     assert set(got) == {0, 100, 200}
 
 
+def test_every_document_has_a_place_in_a_shard(spark, documents, tmp_path):
+    documents.write.parquet(str(tmp_path / "documents.parquet"))
+    rows = sharding.document_shards(spark, str(tmp_path)).collect()
+    data = {i: (t or "").encode() for i, t in enumerate(TEXTS)}
+    assert {r.doc_id: (r["size"], r.text_crc32, r.law) for r in rows} == {
+        i: (len(b) + 16, zlib.crc32(b), "bytes") for i, b in data.items()} and len(rows) == len(TEXTS)
+    places = {}
+    for r in rows:
+        places.setdefault(r.shard, []).append(r.slot)
+    assert set(places) <= set(range(40)) and all(sorted(p) == list(range(len(p))) for p in places.values())
+
+
+def test_shard_maps_are_kept_by_version(spark, tmp_path):
+    first = {0: 1, 1: 0, 2: 1}
+    sharding.save_map(spark, str(tmp_path), 1, first)
+    sharding.save_map(spark, str(tmp_path), 2, first | {2: 0})
+    for version, expected in ((1, first), (2, first | {2: 0})):
+        read = sharding.read_map(spark, str(tmp_path), version).collect()
+        assert {r.virtual_slot: r.shard for r in read} == expected and {r.map_version for r in read} == {version}
+
+
 def test_shards_balance_and_move_little():
     sizes = {i: 10 + i % 7 for i in range(1000)}
     before = sharding.first_map(sizes, 10, 1000)
