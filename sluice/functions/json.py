@@ -63,5 +63,11 @@ def array_at(doc: Column, path: str) -> Column:
 
 
 def raw_text(value: Column) -> Column:
-    """The JSON text of a VARIANT value."""
-    return F.to_json(value)
+    """The JSON text of a VARIANT value.
+
+    A number written with a fraction keeps one, also if it is zero: 35.0, not 35.  Whole
+    numbers of up to 64 bits are never held as decimals, so such a decimal had a fraction;
+    further zeros at its end are left out."""
+    text = F.to_json(value)
+    whole = kind(value).startswith("DECIMAL") & ~text.contains(".")
+    return F.when(whole & F.try_variant_get(value, "$", "bigint").isNotNull(), F.concat(text, F.lit(".0"))).otherwise(text)

@@ -47,7 +47,7 @@ USER_FIELDS = (
 USER_COLUMNS = tuple(name for name, _, _ in USER_FIELDS)
 ATTRIBUTE_COLUMNS = USER_COLUMNS[1:]
 # Objects a user may carry; anything else there is a type error.
-USER_OBJECTS = ("$.address", "$.company", "$.bank", "$.crypto")
+USER_OBJECTS = ("$.address", "$.company", "$.company.address", "$.bank", "$.crypto")
 
 ACCEPTED_REASONS = ("ok", "empty")
 

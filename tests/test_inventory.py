@@ -1,7 +1,9 @@
 """Joins on the stored application tables against explicit pairs of rows."""
 
+import os
 from collections import Counter
 
+import duckdb
 import pytest
 
 from sluice.plans import inventory as I
@@ -36,3 +38,17 @@ def test_joins_match_explicit_pairs(spark, tables):
     for s, p in zip(SOURCE, PARTNERS):
         joined[s[0]] += max(len(p), 1)
     assert {r.id: r.joined_rows for r in I.left_join_pairs(spark, tables).collect()} == joined
+
+
+def test_row_counts_of_the_stored_tables(spark):
+    for dataset in ("odd", "sf0.01"):
+        folder = os.path.join(os.environ["TEST_DATA_DIR"], dataset)
+        counts = {r.table_name: r.rows for r in I.row_count(spark, folder).collect()}
+        assert counts == {t: duckdb.execute(f"SELECT count(*) FROM read_parquet('{folder}/{t}.parquet')").fetchall()[0][0]
+                          for t in I.INPUT_TABLES}
+
+
+def test_preview_shows_the_smallest_ids(spark, sf0001):
+    every = sorted(r.id for r in I.build_users(I.user_pages(spark, sf0001)).select("id").collect())
+    assert [r.id for r in I.users_preview(spark, sf0001).collect()] == every[:5]
+    assert [r.id for r in I.users_preview(spark, sf0001, 2).collect()] == every[:2]

@@ -61,6 +61,16 @@ def test_type_errors(pages):
     assert all(r[0] != 2 for r in got)
 
 
+def test_type_errors_keep_the_text_of_numbers(spark):
+    users = """{"users": [{"id": 35.0, "age": 1.5, "firstName": 7, "lastName": 12345678901234567890, "company": {"address": null}},
+                          {"id": -2.0, "company": {"address": [1], "name": {"a": 3}}}]}"""
+    found = U.user_field_type_errors(spark.createDataFrame([page(1, 1, [], raw=users)], PAGES)).collect()
+    assert {(r.position, r.path, r.issue, r.raw_value) for r in found} == {
+        (0, "id", "wrong_type", "35.0"), (0, "age", "wrong_type", "1.5"), (0, "firstName", "wrong_type", "7"),
+        (0, "lastName", "wrong_type", "12345678901234567890"), (0, "company.address", "explicit_null", "null"),
+        (1, "id", "wrong_type", "-2.0"), (1, "company.address", "wrong_type", "[1]"), (1, "company.name", "wrong_type", '{"a":3}')}
+
+
 def test_latest_row_per_id(pages):
     users = {r.id: r for r in U.build_users(pages).collect()}
     assert set(users) == {1, 2, 3}
