@@ -10,12 +10,15 @@ import os
 
 HERE = os.path.dirname(__file__)
 
+# Jobs that reach the result of another one in their own way.
+SAME_RESULT = {"indicator_refresh": "indicator_report", "payments_upsert": "payments_current", "payments_stream": "payments_load"}
+
 
 def oracle_queries() -> dict[str, str]:
-    """Query name to SQL text, for every ``.sql`` file here."""
+    """Query name to SQL text: every ``.sql`` file here, and the queries that share one."""
     out = {}
     for name in sorted(os.listdir(HERE)):
         if name.endswith(".sql"):
             with open(os.path.join(HERE, name), encoding="utf-8") as fh:
                 out[name[:-4]] = fh.read()
-    return out
+    return out | {name: out[base] for name, base in SAME_RESULT.items()}
