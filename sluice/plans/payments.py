@@ -49,11 +49,11 @@ LATE_AFTER_DAYS = 60
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per (drop_id, line_no) with ``copies``, the rows delivered.
 
-    Rows repeating a (drop_id, line_no) are copies of one record; the
-    aggregate keeps one line and counts, combining on the map side.
+    Rows repeating a (drop_id, line_no) are copies of one record, so their
+    lines are equal, too.  Grouping by the line as well leaves only a count to
+    aggregate, which Spark does by hash, without sorting the lines.
     """
-    return lines.groupBy("drop_id", "line_no").agg(F.any_value("line").alias("line"),
-                                                   F.count(F.lit(1)).alias("copies"))
+    return lines.groupBy("drop_id", "line_no", "line").agg(F.count(F.lit(1)).alias("copies"))
 
 
 def headers(dlines: DataFrame) -> DataFrame:

@@ -5,7 +5,9 @@ import re
 
 import pytest
 
+from sluice.plans import payments as P
 from sluice.plans.catalog import QUERIES
+from sluice.sources.tables import payment_lines
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 # Jobs whose plans are checked; the stored-table jobs write first and return a
@@ -51,3 +53,8 @@ def test_missing_rows_reads_only_keys(spark, sf0001):
 def test_header_scan_pushes_line_filter(spark, sf0001):
     plan = executed_plan(QUERIES["payment_header_map"](spark, sf0001))
     assert "PushedFilters: [IsNotNull(line_no), EqualTo(line_no,1)]" in plan or "EqualTo(line_no,1)" in plan
+
+
+def test_payment_lines_are_not_sorted_to_drop_copies(spark, sf0001):
+    plan = P.distinct_lines(payment_lines(spark, sf0001))._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "Sort" not in plan
