@@ -4,14 +4,19 @@ Two documents are linked when the Jaccard similarity of their sets of word
 n-grams reaches a threshold.  Sets are put into one global order, rare n-grams
 first.  Linked sets then share an n-gram within a short prefix, so only prefixes
 are joined.  Candidates must pass filters on their sizes, on where the first shared
-n-gram lies in both sets, and on how the rest of both sets falls into hash
-ranges.  What remains is compared in full, once for each pair.
+n-gram lies in both sets, and on whether each of many hash ranges holds an odd number
+of n-grams in both sets.  What remains is compared in full, once for each pair.
 
 How rare an n-gram is need only be estimated, as long as all sets agree.  The
 frequencies of its words say how often it should occur by chance, whatever the
 size of the corpus; a sketch of n-gram counts tells those that occur far more often,
 such as the n-grams of a common notice.
 
+Unrelated texts share some n-grams by chance, the more the larger the corpus.  The
+n-grams of a fixed part of all hashes are therefore counted exactly, and those that a
+set shares with no other come first in the order.  They fill the whole prefix of a set
+without near copies, which then is compared with nothing.
+
 Every n-gram's sets are first compared with their centre, the one with the fewest
 rarer n-grams, and then only with sets of other groups.  A thousand near copies
 thus cost about a thousand comparisons, not half a million.  Documents with equal
@@ -22,7 +27,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.llm.linking import (SLICE_BYTES, Comparison, centre_pairs, crossing_pairs, distinct_sets, first_shared,
@@ -35,9 +40,10 @@ from sluice.sources.tables import read_table
 BITS = 22
 PARTS = 16
 HALF = 1 << BITS - 1
-RANGES = 64
+# Bits of a set's parity map, 64 in a number.
+PARITY_BITS = 1024
 
-SETS = "doc_id long, text_key long, set_id long, n long, ranges array<int>, prefix array<long>"
+SETS = "doc_id long, text_key long, set_id long, n long, parity array<long>, prefix array<long>"
 
 
 def counters(hashes: np.ndarray, half: int) -> np.ndarray:
@@ -101,42 +107,72 @@ def frequency_sketch(documents: DataFrame, words: int) -> np.ndarray:
     return sketch
 
 
+def counted_percent(percent: int) -> int:
+    """How many of 100 hashes are counted exactly: somewhat more than a prefix holds."""
+    return min(110 - percent, 100)
+
+
 def prefix_sets(documents: DataFrame, words: int, percent: int, sketch) -> DataFrame:
-    """One row for each document: the identity and size of its set, how many of
-    its n-grams fall into each hash range, and its prefix, rare n-grams first."""
+    """One row for each document: the identity and size of its set, which hash
+    ranges hold an odd number of its n-grams, and its n-grams that may be in its prefix:
+    all counted ones, then others as far as the prefix reaches, rare ones first."""
     def describe(batches):
         rarity = Rarity(np.exp2(sketch.value.astype(np.float32) / 8) - 1)
         for part in slices(batches, max_bytes=SLICE_BYTES):
             hashes, owner, n, identity = distinct_sets(part.column("text"), words, rarity)
-            size = part.num_rows * RANGES
-            ranges = np.bincount(owner * RANGES + (hashes & np.uint64(RANGES - 1)).astype(np.int64), minlength=size)
+            bit = hashes & np.uint64(PARITY_BITS - 1)
+            parity = np.zeros(part.num_rows * PARITY_BITS // 64, np.uint64)
+            np.bitwise_xor.at(parity, owner * (PARITY_BITS // 64) + (bit >> np.uint64(6)).astype(np.int64),
+                              np.uint64(1) << (bit & np.uint64(63)))
             lengths = np.where(n > 0, n - (n * percent + 99) // 100 + 1, 0)
+            counted = hashes.view(np.int64) % 100 < counted_percent(percent)
+            order = np.argsort(owner * 2 + ~counted, kind="stable")  # owners stay in order
+            hashes, counted = hashes[order], counted[order]
             at = np.arange(len(hashes)) - (np.cumsum(n) - n)[owner]
+            kept = counted | (at < lengths[owner])
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), part.column("text_key"), pa.array(identity), pa.array(n.astype(np.int64)),
-                 lists(ranges.astype(np.int32), np.full(part.num_rows, RANGES)),
-                 lists(hashes[at < lengths[owner]].view(np.int64), lengths)],
-                ["doc_id", "text_key", "set_id", "n", "ranges", "prefix"])
+                 lists(parity.view(np.int64), np.full(part.num_rows, PARITY_BITS // 64)),
+                 lists(hashes[kept].view(np.int64), np.bincount(owner[kept], minlength=part.num_rows))],
+                ["doc_id", "text_key", "set_id", "n", "parity", "prefix"])
     return documents.select("doc_id", "text", F.xxhash64("text").alias("text_key")).mapInArrow(describe, SETS)
 
 
+def prefix_members(described: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(set_id, n, at, gram) for every n-gram in a set's prefix that other sets may share.
+
+    ``at`` is its place in the set's order: first the counted n-grams of no other set,
+    then the other counted ones, then the rest."""
+    counted = F.pmod("gram", F.lit(100)) < counted_percent(percent)
+    prefix = F.col("n") - F.floor((F.col("n") * percent + 99) / 100) + 1
+    # Both uses of the counts have the same plan below them, so they are made once.
+    found = (described.where("n > 0").select("set_id", F.explode("prefix").alias("gram")).where("gram is not null")
+             .groupBy("gram").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")))
+    alone = found.where("low = high").groupBy(F.col("low").alias("set_id")).agg(F.count_if(counted).alias("alone"))
+    open_sets = sets.select("set_id", "n").join(alone, "set_id", "left").withColumn(
+        "alone", F.coalesce("alone", F.lit(0))).where(F.col("alone") < prefix).drop("n")
+    rows = (described.where("n > 0").select("set_id", "n", "prefix").join(open_sets, "set_id").dropDuplicates(["set_id"])
+            .select("set_id", "n", "alone", F.posexplode("prefix").alias("place", "gram")))
+    shared = rows.join(found.where("low != high").select("gram"), "gram")
+    earlier = F.row_number().over(Window.partitionBy("set_id").orderBy("place")) - 1
+    at = F.when(counted, F.col("alone") + earlier).otherwise(F.col("place"))
+    return shared.withColumn("at", at).where(F.col("at") < prefix).select("set_id", "n", "at", "gram")
+
+
 def linked_sets(described: DataFrame, sets: DataFrame, documents: DataFrame, words: int, percent: int,
                 folder: str) -> DataFrame:
     """(set_id, component) for every set with a link."""
-    prefixes = described.where("n > 0").select("set_id", "n", F.posexplode("prefix").alias("at", "gram"))
-    # The smaller of two linked sets has their first common n-gram in the first part of its prefix.
-    early = linking(F.col("n") - F.col("at"), F.col("n"), F.col("n"), percent)
-    several = (prefixes.groupBy("gram").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"), F.max(early).alias("early"))
-               .where("low != high and early").select("gram"))
-    members = stored(prefixes.join(several, "gram").distinct(), folder, "shared")
+    members = stored(prefix_members(described, sets, percent), folder, "shared")
 
     def possible(x: str, y: str) -> Column:
         return first_shared(x, y, percent)
 
     def close(pairs: DataFrame) -> DataFrame:
-        """Hash ranges bound what two sets can have in common."""
-        a, b = (sets.select(F.col("set_id").alias(s), F.col("n").alias(f"n_{s}"), F.col("ranges").alias(f"r_{s}")) for s in "ab")
-        most = F.aggregate(F.zip_with("r_a", "r_b", lambda x, y: F.least(x, y)), F.lit(0), lambda s, x: s + x)
+        """Every hash range with an odd number of n-grams in one set only has one that
+        is not common."""
+        a, b = (sets.select(F.col("set_id").alias(s), F.col("n").alias(f"n_{s}"), F.col("parity").alias(f"p_{s}")) for s in "ab")
+        apart = F.aggregate(F.zip_with("p_a", "p_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
+        most = (F.col("n_a") + F.col("n_b") - apart) / 2
         return pairs.join(a, "a").join(b, "b").where(linking(most, F.col("n_a"), F.col("n_b"), percent)).select("a", "b")
 
     compared = Comparison(sets, documents, words, percent, folder)
@@ -159,7 +195,7 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     sketch = spark.sparkContext.broadcast(frequency_sketch(documents, words))  # 2**BITS bytes
     described = stored(prefix_sets(documents, words, percent, sketch), folder, "documents")
     sets = stored(described.where("n > 0").groupBy("set_id").agg(
-        set_source(), F.first("n").alias("n"), F.first("ranges").alias("ranges")), folder, "sets")
+        set_source(), F.first("n").alias("n"), F.first("parity").alias("parity")), folder, "sets")
     return group_ids(described, sets, linked_sets(described, sets, documents, words, percent, folder))
 
 

@@ -4,7 +4,7 @@ import re
 
 import numpy as np
 
-from sluice.llm import minhash
+from sluice.llm import minhash, similarity
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -52,6 +52,30 @@ def test_groups_equal_those_of_all_pairs(spark):
         assert all(got[i].n_shingles == len(grams(t)) and got[i].kept == (got[i].component_id == i) for i, t in rows)
 
 
+def test_joined_groups_equal_those_of_all_pairs(spark):
+    base = text(1, 400)
+    texts = [None, "", "one", "One", "two words", "a b c d", "a b c d e f", "a b c d e f g", " ".join(base)]
+    texts += [altered(base, i, i % 12) for i in range(30)] + [" ".join(text(i, 100)) for i in range(2, 20)]
+    texts += [" ".join(base[:k]) for k in range(300, 400, 9)] + [altered(text(50, 12), i, i % 2) for i in range(8)]
+    rows = list(enumerate(texts))
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = {r.doc_id: r.component_id for r in similarity.similar_groups(table, 5, 80).collect()}
+    assert [got[i] for i in range(len(texts))] == smallest_ids(rows, 80)
+
+
+def test_texts_that_share_passages_by_chance_are_not_candidates(spark):
+    # Every text shares a short passage with each of two others.
+    parts = [" ".join(text(i, 30)) for i in range(40)]
+    rows = [(i, " ".join([*text(100 + i, 1000), parts[i], parts[(i + 1) % 40]])) for i in range(40)]
+    rows += [(100, rows[0][1] + " end")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    sketch = spark.sparkContext.broadcast(similarity.frequency_sketch(table, 5))
+    described = similarity.prefix_sets(table, 5, 80, sketch).cache()
+    members = similarity.prefix_members(described, described.select("set_id", "n"), 80)
+    near = {r.set_id for r in described.where("doc_id in (0, 100)").collect()}
+    assert {r.set_id for r in members.select("set_id").distinct().collect()} == near
+
+
 def test_repeated_and_null_ids(spark):
     words = text(1, 200)
     a, b = " ".join(words), altered(words, 1, 1)
