@@ -59,7 +59,11 @@ INTEGRAL_TYPES = ("bigint", "int", "smallint", "tinyint")
 # ----------------------------------------------------------------- summaries
 
 def _keyed(df: DataFrame, key: str) -> DataFrame:
-    return df.where(F.col(key).isNotNull())
+    """Rows with a key, joined by merging whatever size Spark expects them to have.
+
+    It judges by the size of the files.  A column or two of a well compressed table
+    look small enough to send to every executor, even with millions of keys."""
+    return df.where(F.col(key).isNotNull()).hint("merge")
 
 
 def key_counts(df: DataFrame, key: str = KEY, name: str = "n") -> DataFrame:

@@ -194,3 +194,13 @@ def test_education_imputation_beats_majority(spark, sf001):
         acc = sum(r.predicted == r.NAME_EDUCATION_TYPE for r in rows) / len(rows)
         base = sum(majority == r.NAME_EDUCATION_TYPE for r in rows) / len(rows)
         assert acc >= base - 0.02
+
+
+def test_summaries_by_key_are_not_broadcast(spark, tmp_path):
+    # Millions of ids fit into a small file, but not into the memory of every executor.
+    for side in ("source", "migrated"):
+        spark.range(1000).selectExpr("id", *[f"1 as {c}" for c in (R.AMOUNT, R.SIGNED, R.FLAG)], f"'x' as {R.CATEGORY}").write.parquet(
+            f"{tmp_path}/applications_{side}.parquet")
+    for query in (R.q_reconciliation_findings, R.q_reconciliation_report):
+        plan = query(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
