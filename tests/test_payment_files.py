@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from compare import diff
 from sluice.plans import payment_files, payment_history, payments
 from sluice.sinks import tables as T
+from sluice.sinks.archive import read_csv_archive
 
 DATA = os.environ["TEST_DATA_DIR"]
 
@@ -123,3 +124,22 @@ def test_balance_history_equals_the_state_of_every_day(spark):
     got = [tuple(r) for r in payment_history.open_balance_history(payments.payment_records(lines, drops), drops).collect()]
     assert diff(got, expected) == ([], [])
     assert Counter(r[1] > 0 for r in got)[True] > 10
+
+
+def test_archives_have_one_headed_file_for_each_part(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(payments, "ARCHIVE_FILE_RECORDS", 4)
+    saturday, heads = dt.datetime(2024, 1, 6, 12), ("id,a b", "A B, id ", "x,y", "y,x")
+    fields = ["", ' "q"', "c,d", "e\nf", " g ", "h"]
+    quoted = [",".join((str(i), '"' + f.replace('"', '""') + '"')) for i, f in enumerate(fields)]
+    lines = [(d, n, line) for d, head in enumerate(heads) for n, line in enumerate([head, *quoted], 1)]
+    drops = [(d, f"in/f{d}.csv", saturday) for d in range(len(heads))]
+    payments.load_drops(spark.createDataFrame(lines, "drop_id long, line_no long, line string").repartition(8),
+                 spark.createDataFrame(drops, "drop_id long, file_name string, dropped_at timestamp"),
+                 f"{tmp_path}/table", f"{tmp_path}/archive", outcomes_root=f"{tmp_path}/outcomes")
+    folders = sorted((tmp_path / "archive" / payments.ARCHIVE_FOLDER).iterdir())
+    assert len(folders) == len(heads)
+    for folder, head in zip(folders, heads):
+        assert len(list(folder.glob("*.csv"))) == 2
+        back = read_csv_archive(spark, str(folder))
+        assert back.columns == [h.strip().lower() for h in head.split(",")]
+        assert sorted(tuple(r) for r in back.na.fill("").collect()) == [(str(i), f) for i, f in enumerate(fields)]
