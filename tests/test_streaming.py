@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sluice.plans import payments as P
 from sluice.streaming import payments as SP
+from sluice.streaming.common import sized_to_batch
 from sluice.streaming.payments import DROP_FILE_SCHEMA
 
 HEADER = "Payment_ID,Customer_ID,Amount,Due Date,Status"
@@ -144,3 +145,14 @@ def test_recon_stream_resumes_to_the_batch_findings(spark, sf001):
     land_frame(b.where(~half), inbox, "second", 1_700_000_100)
     got = [tuple(r) for r in SR.run_recon_stream(spark, a, inbox, schema, f"{root}/ckpt", f"{root}/state").collect()]
     assert diff(got, [tuple(r) for r in R.findings(a, b).collect()]) == ([], [])
+
+
+def test_shuffles_fit_the_batch(spark):
+    key, seen = "spark.sql.shuffle.partitions", []
+    usual = spark.conf.get(key)
+    spark.conf.set(key, "100")
+    try:
+        sized_to_batch(lambda batch, _: seen.append(spark.conf.get(key)))(spark.range(10, numPartitions=2), 0)
+        assert seen == ["16"] and spark.conf.get(key) == "100"
+    finally:
+        spark.conf.set(key, usual)
