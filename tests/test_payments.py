@@ -141,3 +141,14 @@ def test_files_of_one_name_and_second_keep_their_own_archives(spark):
         for drop_id, path in paths.items():
             assert [r[0] for r in read_csv_archive(spark, f"{root}/archive/{path}").collect()] == [f"{drop_id}0"]
         assert len(os.listdir(f"{root}/archive/logs_cobranca")) == 3
+
+
+def test_header_names_are_worked_out_for_header_lines_only(spark):
+    path = tempfile.mkdtemp(prefix="lines-") + "/lines"
+    spark.createDataFrame([(1, 1, "payment_id,amount"), (1, 2, "7, 1.5 "), (2, 1, "amount,Amount"), (2, 2, "1,2")],
+                          "drop_id long, line_no long, line string").write.parquet(path)
+    scan = P.payment_csv_scan(spark.read.parquet(path))
+    assert [(r.drop_id, r.payment_id, r.amount) for r in scan.collect()] == [(1, 7, 1.5)]
+    # A condition on names next to the scan is evaluated for every line.
+    plan = scan._jdf.queryExecution().optimizedPlan().toString()
+    assert not [row for row in plan.splitlines() if "Filter" in row and "regexp_extract_all(concat(,, line" in row]
