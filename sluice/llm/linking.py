@@ -99,19 +99,29 @@ def set_source() -> Column:
     return F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "text_key")).alias("source")
 
 
-def sets_again(wanted: DataFrame, sets: DataFrame, documents: DataFrame, words: int, folder: str, name: str) -> DataFrame:
-    """(set_id, grams) of the ``wanted`` sets, from one text of each."""
+def chosen_sets(wanted: DataFrame, sets: DataFrame, documents: DataFrame, words: int, folder: str, name: str) -> DataFrame:
+    """(set_id, grams) of the ``wanted`` sets, from one text of each; rows may repeat."""
     asked = stored(wanted.join(sets.select("set_id", "source"), "set_id").select("source.*"), folder, f"{name}-asked")
     own = documents.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     texts = own.join(asked, own.doc_id.eqNullSafe(asked.doc_id) & (own.text_key == asked.text_key), "left_semi")
-    return stored(full_sets(texts, words).dropDuplicates(["set_id"]), folder, f"{name}-grams")
+    return full_sets(texts, words)
+
+
+def sets_again(wanted: DataFrame, sets: DataFrame, documents: DataFrame, words: int, folder: str, name: str) -> DataFrame:
+    """The ``wanted`` sets, once each and stored."""
+    chosen = chosen_sets(wanted, sets, documents, words, folder, name)
+    return stored(chosen.dropDuplicates(["set_id"]), folder, f"{name}-grams")
 
 
 class Comparison:
-    """Compares candidate pairs on their full sets, each pair once."""
+    """Compares candidate pairs on their full sets, each pair once.
+
+    ``grams`` may pass the full sets; otherwise they are made for the pairs asked for."""
 
-    def __init__(self, sets: DataFrame, documents: DataFrame, words: int, percent: int, folder: str):
+    def __init__(self, sets: DataFrame, documents: DataFrame, words: int, percent: int, folder: str,
+                 grams: DataFrame | None = None):
         self.sets, self.documents, self.words, self.percent, self.folder = sets, documents, words, percent, folder
+        self.grams = grams
         self.done: list[DataFrame] = []
 
     def __call__(self, pairs: DataFrame, name: str) -> DataFrame:
@@ -120,8 +130,10 @@ class Comparison:
             pairs = pairs.join(before, ["a", "b"], "left_anti")
         pairs = stored(pairs, self.folder, name)
         self.done.append(pairs)
-        asked = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-        grams = sets_again(asked, self.sets, self.documents, self.words, self.folder, name)
+        grams = self.grams
+        if grams is None:
+            asked = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+            grams = sets_again(asked, self.sets, self.documents, self.words, self.folder, name)
         a, b = (grams.select(F.col("set_id").alias(s), F.col("grams").alias(f"g_{s}")) for s in "ab")
         common = F.size(F.array_intersect("g_a", "g_b"))
         linked = pairs.join(a, "a").join(b, "b").where(linking(common, F.size("g_a"), F.size("g_b"), self.percent))

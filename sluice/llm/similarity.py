@@ -17,6 +17,12 @@ n-grams of a fixed part of all hashes are therefore counted exactly, and those t
 set shares with no other come first in the order.  They fill the whole prefix of a set
 without near copies, which then is compared with nothing.
 
+A set that still shares an n-gram of its prefix may do so by chance, or be one of
+many versions of one text.  A further part of all hashes shows most of the former.  The
+full sets of what is left are taken again, their n-grams counted exactly, and their
+prefixes made anew in the order of these counts.  All that a set shares with no other
+of them then comes first, which tells most versions apart before any pair is made.
+
 Every n-gram's sets are first compared with their centre, the one with the fewest
 rarer n-grams, and then only with sets of other groups.  A thousand near copies
 thus cost about a thousand comparisons, not half a million.  Documents with equal
@@ -30,8 +36,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sluice.llm.linking import (SLICE_BYTES, Comparison, centre_pairs, crossing_pairs, distinct_sets, first_shared,
-                                group_ids, grouped, linking, lists, ngram_sets, set_source, with_components)
+from sluice.llm.linking import (SLICE_BYTES, Comparison, centre_pairs, chosen_sets, crossing_pairs, distinct_sets,
+                                first_shared, group_ids, grouped, linking, lists, ngram_sets, set_source, sets_again,
+                                with_components)
 from sluice.llm.storage import new_folder, stored
 from sluice.llm.words import slices
 from sluice.sources.tables import read_table
@@ -40,6 +47,8 @@ from sluice.sources.tables import read_table
 BITS = 22
 PARTS = 16
 HALF = 1 << BITS - 1
+# Of 100 hashes, how many more are counted for the sets that share n-grams of their prefixes.
+MORE_PERCENT = 25
 # Bits of a set's parity map, 64 in a number.
 PARITY_BITS = 1024
 
@@ -138,13 +147,18 @@ def prefix_sets(documents: DataFrame, words: int, percent: int, sketch) -> DataF
     return documents.select("doc_id", "text", F.xxhash64("text").alias("text_key")).mapInArrow(describe, SETS)
 
 
+def prefix_length(percent: int) -> Column:
+    """How many n-grams of a set of ``n`` hold one of every set linked with it."""
+    return F.col("n") - F.floor((F.col("n") * percent + 99) / 100) + 1
+
+
 def prefix_members(described: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """(set_id, n, at, gram) for every n-gram in a set's prefix that other sets may share.
+    """(set_id, n, alone, at, gram) for every n-gram in a set's prefix that other sets may share.
 
-    ``at`` is its place in the set's order: first the counted n-grams of no other set,
-    then the other counted ones, then the rest."""
+    ``at`` is its place in the set's order: first the ``alone`` counted n-grams of no
+    other set, then the other counted ones, then the rest."""
     counted = F.pmod("gram", F.lit(100)) < counted_percent(percent)
-    prefix = F.col("n") - F.floor((F.col("n") * percent + 99) / 100) + 1
+    prefix = prefix_length(percent)
     # Both uses of the counts have the same plan below them, so they are made once.
     found = (described.where("n > 0").select("set_id", F.explode("prefix").alias("gram")).where("gram is not null")
              .groupBy("gram").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")))
@@ -156,13 +170,40 @@ def prefix_members(described: DataFrame, sets: DataFrame, percent: int) -> DataF
     shared = rows.join(found.where("low != high").select("gram"), "gram")
     earlier = F.row_number().over(Window.partitionBy("set_id").orderBy("place")) - 1
     at = F.when(counted, F.col("alone") + earlier).otherwise(F.col("place"))
-    return shared.withColumn("at", at).where(F.col("at") < prefix).select("set_id", "n", "at", "gram")
+    return shared.withColumn("at", at).where(F.col("at") < prefix).select("set_id", "n", "alone", "at", "gram")
+
+
+def still_open(sharing: DataFrame, grams: DataFrame, percent: int) -> DataFrame:
+    """The set_id of the ``sharing`` sets (set_id, n, alone) that may be linked, as far as
+    another part of the hashes tells: n-grams that no other of them has add to ``alone``."""
+    first = counted_percent(percent)
+    found = (grams.select("set_id", F.explode("grams").alias("gram"))
+             .where(F.pmod("gram", F.lit(100)).between(first, first + MORE_PERCENT - 1))
+             .groupBy("gram").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")))
+    more = found.where("low = high").groupBy(F.col("low").alias("set_id")).agg(F.count(F.lit(1)).alias("more"))
+    return sharing.join(more, "set_id", "left").where(
+        F.col("alone") + F.coalesce("more", F.lit(0)) < prefix_length(percent)).select("set_id")
+
+
+def exact_members(grams: DataFrame, percent: int) -> DataFrame:
+    """(set_id, n, at, gram) for the n-grams in the prefixes of full sets, as
+    :func:`prefix_members` gives them, in the order of how many of these sets have each."""
+    rows = grams.select("set_id", F.size("grams").alias("n"), F.explode("grams").alias("gram"))
+    counts = rows.groupBy("gram").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
+    own = Window.partitionBy("set_id")
+    alone = F.col("n") - F.count(F.lit(1)).over(own)
+    at = alone + F.row_number().over(own.orderBy("sets", "gram")) - 1
+    return rows.join(counts, "gram").withColumn("at", at).where(F.col("at") < prefix_length(percent)).select(
+        "set_id", "n", "at", "gram")
 
 
 def linked_sets(described: DataFrame, sets: DataFrame, documents: DataFrame, words: int, percent: int,
                 folder: str) -> DataFrame:
     """(set_id, component) for every set with a link."""
-    members = stored(prefix_members(described, sets, percent), folder, "shared")
+    sharing = stored(prefix_members(described, sets, percent).select("set_id", "n", "alone").distinct(), folder, "sharing")
+    some = chosen_sets(sharing, sets, documents, words, folder, "sharing")
+    grams = sets_again(still_open(sharing, some, percent), sets, documents, words, folder, "open")
+    members = stored(exact_members(grams, percent), folder, "shared")
 
     def possible(x: str, y: str) -> Column:
         return first_shared(x, y, percent)
@@ -175,7 +216,7 @@ def linked_sets(described: DataFrame, sets: DataFrame, documents: DataFrame, wor
         most = (F.col("n_a") + F.col("n_b") - apart) / 2
         return pairs.join(a, "a").join(b, "b").where(linking(most, F.col("n_a"), F.col("n_b"), percent)).select("a", "b")
 
-    compared = Comparison(sets, documents, words, percent, folder)
+    compared = Comparison(sets, documents, words, percent, folder, grams)
     links = compared(close(centre_pairs(members, "gram", F.struct((-F.col("at")).alias("early"), "set_id", "n", "at"), possible)),
                      "centre")
     own = with_components(members, links)

@@ -76,6 +76,24 @@ def test_texts_that_share_passages_by_chance_are_not_candidates(spark):
     assert {r.set_id for r in members.select("set_id").distinct().collect()} == near
 
 
+def test_versions_too_far_apart_are_told_apart_before_they_are_paired(spark, monkeypatch):
+    base, met = text(1, 300), []
+    # Each version shares most of the text with every other, but none is similar enough to another.
+    rows = [(i, altered(base, i, 9)) for i in range(60)] + [(100, " ".join(base)), (101, altered(base, 500, 1))]
+
+    def crossing_pairs(*args):
+        pairs = crossing(*args)
+        met.append(pairs.count())
+        return pairs
+
+    crossing = similarity.crossing_pairs
+    monkeypatch.setattr(similarity, "crossing_pairs", crossing_pairs)
+    got = {r.doc_id: r.component_id for r in similarity.similar_groups(
+        spark.createDataFrame(rows, "doc_id long, text string"), 5, 80).collect()}
+    assert [got[i] for i, _ in rows] == smallest_ids(rows, 80)
+    assert sum(met) < len(rows)
+
+
 def test_repeated_and_null_ids(spark):
     words = text(1, 200)
     a, b = " ".join(words), altered(words, 1, 1)
