@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from sluice.llm.storage import stored
 from sluice.llm.words import hash_words, mix, run_hashes, run_starts, slices, split_words
 from sluice.operators.graph import connected_components
+from sluice.operators.membership import possible_matches, rows_with
 
 # Texts handled at once, in bytes.
 SLICE_BYTES = 6_000_000
@@ -103,8 +104,7 @@ def chosen_sets(wanted: DataFrame, sets: DataFrame, documents: DataFrame, words:
     """(set_id, grams) of the ``wanted`` sets, from one text of each; rows may repeat."""
     asked = stored(wanted.join(sets.select("set_id", "source"), "set_id").select("source.*"), folder, f"{name}-asked")
     own = documents.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-    texts = own.join(asked, own.doc_id.eqNullSafe(asked.doc_id) & (own.text_key == asked.text_key), "left_semi")
-    return full_sets(texts, words)
+    return full_sets(rows_with(own, asked, ["doc_id", "text_key"]), words)
 
 
 def sets_again(wanted: DataFrame, sets: DataFrame, documents: DataFrame, words: int, folder: str, name: str) -> DataFrame:
@@ -130,10 +130,11 @@ class Comparison:
             pairs = pairs.join(before, ["a", "b"], "left_anti")
         pairs = stored(pairs, self.folder, name)
         self.done.append(pairs)
-        grams = self.grams
-        if grams is None:
-            asked = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-            grams = sets_again(asked, self.sets, self.documents, self.words, self.folder, name)
+        asked = pairs.select(F.explode(F.array("a", "b")).alias("set_id"))
+        if self.grams is None:
+            grams = sets_again(asked.distinct(), self.sets, self.documents, self.words, self.folder, name)
+        else:
+            grams = possible_matches(self.grams, asked, ["set_id"])
         a, b = (grams.select(F.col("set_id").alias(s), F.col("grams").alias(f"g_{s}")) for s in "ab")
         common = F.size(F.array_intersect("g_a", "g_b"))
         linked = pairs.join(a, "a").join(b, "b").where(linking(common, F.size("g_a"), F.size("g_b"), self.percent))
