@@ -15,6 +15,7 @@ from sluice.llm.quality import sound_documents
 from sluice.llm.similarity import similar_groups
 from sluice.llm.storage import new_folder, stored
 from sluice.llm.tokens import vocabulary_path
+from sluice.operators.membership import rows_with, rows_without
 from sluice.sources.tables import read_table
 
 
@@ -32,15 +33,16 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     key = F.xxhash64("doc_id", "text")
     groups = similar_groups(docs.select(key.alias("doc_id"), "text")).select(F.col("doc_id").alias("key"), "component_id")
     rows = docs.select(key.alias("key"), F.col("doc_id").alias("id")).groupBy("key", "id").agg(F.count(F.lit(1)).alias("copies"))
-    members = stored(rows.join(groups.distinct(), "key"), new_folder(spark, "near-copies"), "members")
+    folder = new_folder(spark, "near-copies")
+    members = stored(rows.join(groups.distinct(), "key"), folder, "members")
     first = members.groupBy("component_id").agg(
         F.min(F.struct(F.col("id").isNull().alias("none"), "id", "key")).alias("first")).select("first.key")
     once = members.where("copies = 1").join(first, "key", "left_semi").select("key")
-    others = members.select("key").join(once, "key", "left_anti")
+    others = stored(members.select("key").join(once, "key", "left_anti"), folder, "others")
     beside = docs.select(F.struct("*").alias("row"), key.alias("key"))
-    repeated = members.where("copies > 1").join(first, "key", "left_semi").select("key")
-    return beside.join(others, "key", "left_anti").unionByName(
-        beside.join(repeated, "key", "left_semi").dropDuplicates(["key"])).select("row.*")
+    repeated = stored(members.where("copies > 1").join(first, "key", "left_semi").select("key"), folder, "repeated")
+    return rows_without(beside, others, ["key"]).unionByName(
+        rows_with(beside, repeated, ["key"]).dropDuplicates(["key"])).select("row.*")
 
 
 def cut_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm.storage import new_folder, stored
+from sluice.operators.membership import rows_without
 from sluice.sources.tables import read_table
 
 SYMBOLS = "#*$%&|<>"
@@ -168,11 +169,12 @@ def sound_documents(documents: DataFrame) -> DataFrame:
     hash of each text with its votes, and junk is told by that hash, so texts are
     measured once and not copied."""
     key = F.xxhash64("text").alias("text_key")
-    votes = stored(voted(measured(documents.select("text", key))).drop("text"), new_folder(documents.sparkSession, "quality"),
-                   "votes")
-    junk = judged(votes, fit_accuracies(votes)).where("n_words = 0 or sound_probability < 0.5").select("text_key").distinct()
+    folder = new_folder(documents.sparkSession, "quality")
+    votes = stored(voted(measured(documents.select("text", key))).drop("text"), folder, "votes")
+    junk = stored(judged(votes, fit_accuracies(votes)).where("n_words = 0 or sound_probability < 0.5")
+                  .select("text_key").distinct(), folder, "junk")
     beside = documents.select(F.struct("*").alias("row"), key)
-    return beside.join(junk, "text_key", "left_anti").select("row.*")
+    return rows_without(beside, junk, ["text_key"]).select("row.*")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
